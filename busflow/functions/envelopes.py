@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busflow.functions.text import decode_utf8
+from busflow.session import ship_to_workers
 
 ENVELOPE_TYPE = T.StructType([
     T.StructField("error", T.StringType()),
@@ -80,6 +81,7 @@ def _classify_batch(texts: pd.Series) -> pd.DataFrame:
 
 def envelope_of(data: Column) -> Column:
     """Struct of the envelope outcome for a binary message body."""
+    ship_to_workers()
     return _classify_batch(decode_utf8(data))
 
 

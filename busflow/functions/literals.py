@@ -33,6 +33,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busflow.session import ship_to_workers
+
 # Error kinds of a payload against a destination schema, in the order they are checked.
 PAYLOAD_ERRORS = ("no_payload", "payload_not_string", "not_literal", "not_dict",
                   "unknown_field", "missing_field", "bad_value")
@@ -279,6 +281,7 @@ def _payload_fields_batch(payloads: pd.Series) -> pd.DataFrame:
 
 def payload_fields_of(payload: Column) -> Column:
     """Struct ``status, fields: array<struct<field, kind, value>>`` of a payload column."""
+    ship_to_workers()
     return _payload_fields_batch(payload)
 
 
@@ -297,6 +300,7 @@ def conform_udf(schemas: dict[int, list[tuple[str, T.DataType, bool]]],
                                 T.StructField("error_key", T.IntegerType()),
                                 T.StructField("rows", T.ArrayType(wire))])
     names = union.names
+    ship_to_workers()
 
     @F.pandas_udf(result_type)
     def conform_batch(keys: pd.Series, states: pd.Series, payloads: pd.Series) -> pd.DataFrame:

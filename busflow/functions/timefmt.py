@@ -49,5 +49,5 @@ def utc_seconds_text(ts: Column) -> Column:
 
 def ntz_as_utc(ts_ntz: Column) -> Column:
     """Read a TIMESTAMP_NTZ wall time as a UTC instant."""
-    micros = F.timestampdiff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts_ntz)
     return F.timestamp_micros(micros)

@@ -268,3 +268,155 @@ def ack_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     med = nearest_rank(delays, ("subscription", "hour_start"), "delay_ms", {"median_ms": 50})
     return stats.join(med, ["subscription", "hour_start"]).select(
         "subscription", "hour_start", "acked", "median_ms", "max_ms")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables as views under their own names and returns
+# what the query of the same name returns; times come out as naive UTC.
+
+_FIRST_BUS = """first AS (
+    SELECT * FROM bus_messages
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1)"""
+
+READ_TOPIC_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT message_id, data, attributes, ordering_key, make_timestamp(epoch_us(publish_time)) AS publish_time
+FROM first WHERE publish_time >= TIMESTAMPTZ '2026-03-02 00:00:00+00'
+"""
+
+DEDUPE_DELIVERIES_SQL = """
+SELECT message_id,
+       make_timestamp(epoch_us(arg_min(publish_time, received_at))) AS publish_time,
+       make_timestamp(epoch_us(min(received_at))) AS first_received_at,
+       make_timestamp(epoch_us(max(received_at))) AS last_received_at,
+       count(DISTINCT received_at) AS deliveries,
+       max(delivery_attempt) AS max_attempt
+FROM bus_messages GROUP BY message_id
+"""
+
+DECODE_MESSAGES_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT message_id, try(decode(data)) AS text, try(decode(data)) IS NOT NULL AS valid FROM first
+"""
+
+DELIVERY_LATENCY_STATS_SQL = f"""
+WITH {_FIRST_BUS},
+lat AS (SELECT make_timestamp(epoch_us(publish_time) // 3600000000 * 3600000000) AS hour_start,
+               (epoch_us(received_at) - epoch_us(publish_time)) / 1000.0::DOUBLE AS latency_ms
+        FROM first),
+ranked AS (SELECT hour_start, latency_ms,
+                  row_number() OVER (PARTITION BY hour_start ORDER BY latency_ms) AS rn,
+                  count(*) OVER (PARTITION BY hour_start) AS n
+           FROM lat)
+SELECT hour_start, any_value(n) AS messages,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 50 * n) AS p50_ms,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 95 * n) AS p95_ms,
+       min(latency_ms) FILTER (WHERE rn * 100 >= 99 * n) AS p99_ms,
+       max(latency_ms) AS max_ms
+FROM ranked GROUP BY hour_start
+"""
+
+REDELIVERY_STATS_SQL = """
+WITH per AS (SELECT message_id, count(DISTINCT received_at) AS deliveries, count(*) AS landed,
+                    arg_min(publish_time, received_at) AS publish_time
+             FROM bus_messages GROUP BY message_id)
+SELECT make_timestamp(epoch_us(publish_time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS messages,
+       count(*) FILTER (WHERE deliveries > 1) AS redelivered,
+       CAST(sum(deliveries) - count(*) AS BIGINT) AS extra_deliveries,
+       CAST(sum(landed) - sum(deliveries) AS BIGINT) AS repeated_rows
+FROM per GROUP BY 1
+"""
+
+MESSAGE_SIZE_STATS_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT make_timestamp(epoch_us(publish_time) // 3600000000 * 3600000000) AS hour_start,
+       count(*) AS messages, CAST(sum(octet_length(data)) AS BIGINT) AS total_bytes,
+       sum(octet_length(data)) / count(*)::DOUBLE AS avg_bytes, max(octet_length(data)) AS max_bytes
+FROM first GROUP BY 1
+"""
+
+ATTRIBUTE_SOURCE_COUNTS_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT map_extract_value(attributes, 'source') AS source,
+       map_extract_value(attributes, 'schema') AS schema, count(*) AS messages
+FROM first GROUP BY 1, 2
+"""
+
+DUPLICATE_BODIES_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT data AS body, count(*) AS messages,
+       make_timestamp(epoch_us(min(publish_time))) AS first_publish,
+       make_timestamp(epoch_us(max(publish_time))) AS last_publish
+FROM first GROUP BY data HAVING count(*) >= 2
+"""
+
+ORDERING_KEY_LOAD_SQL = f"""
+WITH {_FIRST_BUS},
+per AS (SELECT ordering_key, count(*) AS messages FROM first GROUP BY ordering_key)
+SELECT ordering_key, messages, messages / (SELECT count(*) FROM first)::DOUBLE AS share,
+       CAST(rank() OVER (ORDER BY messages DESC) AS INTEGER) AS rank
+FROM per
+"""
+
+ORDERING_VIOLATIONS_SQL = f"""
+WITH {_FIRST_BUS},
+keyed AS (SELECT * FROM first WHERE ordering_key IS NOT NULL AND ordering_key <> ''),
+per_arrival AS (SELECT ordering_key, received_at, max(publish_time) AS mx FROM keyed GROUP BY 1, 2),
+running AS (SELECT ordering_key, received_at,
+                   max(mx) OVER (PARTITION BY ordering_key ORDER BY received_at
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+            FROM per_arrival)
+SELECT k.ordering_key, count(*) AS messages, count(*) FILTER (WHERE r.before > k.publish_time) AS out_of_order
+FROM keyed k JOIN running r USING (ordering_key, received_at)
+GROUP BY k.ordering_key
+"""
+
+GROUP_BY_KEY_SQL = f"""
+WITH {_FIRST_BUS}
+SELECT make_timestamp(epoch_us(publish_time) // 15000000 * 15000000) AS window_start, ordering_key,
+       list(message_id ORDER BY publish_time, message_id) AS message_ids, count(*) AS n
+FROM first WHERE ordering_key IS NOT NULL AND ordering_key <> ''
+GROUP BY 1, 2
+"""
+
+READ_SUBSCRIPTION_SQL = """
+WITH per AS (SELECT message_id, arg_min(data, received_at) AS data,
+                    make_timestamp(epoch_us(arg_min(publish_time, received_at))) AS publish_time,
+                    count(DISTINCT received_at) AS deliveries
+             FROM bus_messages GROUP BY message_id)
+SELECT * FROM per
+WHERE message_id NOT IN (SELECT message_id FROM sub_acks WHERE subscription = 'audit-replay')
+"""
+
+ACK_BACKLOG_SQL = """
+WITH msgs AS (SELECT message_id, arg_min(publish_time, received_at) AS publish_time
+              FROM bus_messages GROUP BY message_id),
+acks AS (SELECT DISTINCT subscription, message_id FROM sub_acks),
+subs AS (SELECT DISTINCT subscription FROM sub_acks)
+SELECT s.subscription,
+       (SELECT count(*) FROM msgs m WHERE NOT EXISTS (
+            SELECT 1 FROM acks a WHERE a.subscription = s.subscription AND a.message_id = m.message_id)) AS pending,
+       (SELECT make_timestamp(epoch_us(min(m.publish_time))) FROM msgs m WHERE NOT EXISTS (
+            SELECT 1 FROM acks a WHERE a.subscription = s.subscription AND a.message_id = m.message_id))
+           AS oldest_pending,
+       (SELECT count(*) FROM acks a WHERE a.subscription = s.subscription
+            AND a.message_id IN (SELECT message_id FROM msgs)) AS acked,
+       (SELECT count(*) FROM acks a WHERE a.subscription = s.subscription
+            AND a.message_id NOT IN (SELECT message_id FROM msgs)) AS unknown_acked
+FROM subs s
+"""
+
+ACK_LATENCY_SQL = """
+WITH msgs AS (SELECT message_id, min(received_at) AS arrived_at, arg_min(publish_time, received_at) AS publish_time
+              FROM bus_messages GROUP BY message_id),
+first_ack AS (SELECT subscription, message_id, min(ack_time) AS ack_time FROM sub_acks GROUP BY 1, 2),
+d AS (SELECT a.subscription, make_timestamp(epoch_us(m.publish_time) // 3600000000 * 3600000000) AS hour_start,
+             (epoch_us(a.ack_time) - epoch_us(m.arrived_at)) / 1000.0::DOUBLE AS delay_ms
+      FROM first_ack a JOIN msgs m USING (message_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subscription, hour_start ORDER BY delay_ms) AS rn,
+                  count(*) OVER (PARTITION BY subscription, hour_start) AS n FROM d)
+SELECT subscription, hour_start, any_value(n) AS acked,
+       min(delay_ms) FILTER (WHERE rn * 100 >= 50 * n) AS median_ms, max(delay_ms) AS max_ms
+FROM ranked GROUP BY 1, 2
+"""

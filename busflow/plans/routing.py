@@ -212,3 +212,19 @@ def checkout_qty_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("tag") == "checkouts")
     return (rows.groupBy(window_start(F.col("publish_time")).alias("window_start"), "store")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").cast("long").alias("qty")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALIDATE_ROUTE_SPECS_SQL = """
+WITH tag_tables AS (SELECT route_set, tag, count(DISTINCT table_name) AS n FROM route_specs GROUP BY 1, 2),
+table_tags AS (SELECT route_set, table_name, count(DISTINCT tag) AS n FROM route_specs GROUP BY 1, 2),
+flags AS (SELECT r.route_set, count(*) AS routes,
+                 (SELECT max(n) FROM tag_tables t WHERE t.route_set = r.route_set) > 1 AS tag_two,
+                 (SELECT max(n) FROM table_tags t WHERE t.route_set = r.route_set) > 1 AS table_two
+          FROM route_specs r GROUP BY r.route_set)
+SELECT route_set, routes,
+       CASE WHEN tag_two THEN 'tag_on_two_tables' WHEN table_two THEN 'table_with_two_tags' END AS problem,
+       NOT (tag_two OR table_two) AS valid
+FROM flags
+"""

@@ -179,3 +179,114 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     occ = word_occurrences(text_messages(spark, data_dir), keep=())
     counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n_estimate"))
     return counts.orderBy(F.col("n_estimate").desc(), F.col("word")).limit(k)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement reads the tables as views under their own names; times come
+# out as naive UTC.
+
+_TEXT = """first AS (
+    SELECT * FROM text_messages
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1),
+msgs AS (
+    SELECT message_id, try(decode(data)) AS text, octet_length(data) AS bytes, publish_time,
+           received_at AS arrived_at,
+           make_timestamp(epoch_us(publish_time) // 15000000 * 15000000) AS window_start
+    FROM first),
+occ AS (
+    SELECT message_id, publish_time, window_start,
+           unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS word
+    FROM msgs WHERE text IS NOT NULL)"""
+
+WINDOWED_WORD_COUNT_SQL = f"""
+WITH {_TEXT}
+SELECT window_start, word, count(*) AS n FROM occ GROUP BY 1, 2
+"""
+
+FORMAT_COUNTS_SQL = f"""
+WITH {_TEXT}
+SELECT window_start, word, encode(word || ': ' || CAST(count(*) AS VARCHAR)) AS body FROM occ GROUP BY 1, 2
+"""
+
+EXTRACT_WORDS_SQL = f"""
+WITH {_TEXT},
+lists AS (SELECT message_id, regexp_extract_all(text, '[A-Za-z0-9_'']+') AS w FROM msgs WHERE text IS NOT NULL)
+SELECT message_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS position, unnest(w) AS word FROM lists
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+WITH {_TEXT}
+SELECT word, count(*) AS n, count(DISTINCT message_id) AS messages FROM occ GROUP BY word
+"""
+
+TOP_WORDS_PER_WINDOW_SQL = f"""
+WITH {_TEXT},
+counts AS (SELECT window_start, word, count(*) AS n FROM occ GROUP BY 1, 2),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY window_start ORDER BY n DESC) AS INTEGER) AS rank FROM counts)
+SELECT * FROM ranked WHERE rank <= 3
+"""
+
+DISTINCT_WORDS_PER_WINDOW_SQL = f"""
+WITH {_TEXT}
+SELECT window_start, count(DISTINCT word) AS distinct_words, count(*) AS words FROM occ GROUP BY 1
+"""
+
+DAILY_WORD_COUNTS_SQL = f"""
+WITH {_TEXT}
+SELECT CAST(make_timestamp(epoch_us(publish_time)) AS DATE) AS day, word, count(*) AS n FROM occ GROUP BY 1, 2
+"""
+
+MESSAGES_PER_WINDOW_SQL = f"""
+WITH {_TEXT}
+SELECT window_start, count(*) AS messages,
+       count(*) FILTER (WHERE bytes = 0) AS heartbeats,
+       count(*) FILTER (WHERE text IS NULL) AS invalid,
+       CAST(coalesce(sum(len(regexp_extract_all(text, '[A-Za-z0-9_'']+'))), 0) AS BIGINT) AS words,
+       CAST(sum(bytes) AS BIGINT) AS bytes
+FROM msgs GROUP BY 1
+"""
+
+_LATE = f"""{_TEXT},
+per_arrival AS (SELECT arrived_at, max(publish_time) AS mx FROM msgs GROUP BY 1),
+marks AS (SELECT arrived_at, max(mx) OVER (ORDER BY arrived_at
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+          FROM per_arrival),
+judged AS (SELECT m.*, k.watermark,
+                  coalesce(make_timestamp(epoch_us(m.window_start) + 15000000)
+                           <= make_timestamp(epoch_us(k.watermark)), false) AS late
+           FROM msgs m JOIN marks k USING (arrived_at))"""
+
+DROP_LATE_EVENTS_SQL = f"""
+WITH {_LATE}
+SELECT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time,
+       make_timestamp(epoch_us(arrived_at)) AS arrived_at, window_start,
+       make_timestamp(epoch_us(watermark)) AS watermark
+FROM judged WHERE late
+"""
+
+WINDOWED_WORD_COUNT_LIVE_SQL = f"""
+WITH {_LATE},
+live AS (SELECT window_start, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS word
+         FROM judged WHERE NOT late AND text IS NOT NULL)
+SELECT window_start, word, count(*) AS n FROM live GROUP BY 1, 2
+"""
+
+LATE_MESSAGES_PER_WINDOW_SQL = f"""
+WITH {_LATE}
+SELECT window_start, count(*) AS late_messages,
+       CAST(coalesce(sum(coalesce(len(regexp_extract_all(text, '[A-Za-z0-9_'']+')), 0)), 0) AS BIGINT)
+           AS late_words
+FROM judged WHERE late GROUP BY 1
+"""
+
+EMIT_CLOSED_WINDOWS_SQL = f"""
+WITH {_LATE},
+live AS (SELECT window_start, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS word
+         FROM judged WHERE NOT late AND text IS NOT NULL),
+words AS (SELECT window_start, count(*) AS words FROM live GROUP BY 1)
+SELECT w.window_start,
+       (SELECT make_timestamp(epoch_us(min(m.arrived_at))) FROM msgs m
+         WHERE m.publish_time >= w.window_start + INTERVAL 15 SECOND) AS closed_at,
+       w.words
+FROM words w
+"""

@@ -67,3 +67,21 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(id(sc))
+
+
+def scratch_database(spark: SparkSession, name: str) -> tuple[str, str]:
+    """Create a fresh catalog database whose tables live under a new run folder.
+
+    Returns ``(database, folder)``; the caller creates its tables under ``folder``.
+    """
+    folder = run_dir(spark, name)
+    database = f"{name}_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}/_db'")
+    return database, folder
+
+
+def ship_to_workers() -> None:
+    """``ship_package`` for the active session, if any (called where Python UDFs are built)."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
