@@ -93,3 +93,33 @@ def drain(spark: SparkSession, job: DrainJob, deliveries: DataFrame, acks: DataF
                              ack_time.cast("timestamp").alias("ack_time")),
                job.ack_log, job.writer, run)
     return run
+
+
+def start_drain(subscription, table: str, trigger: dict | None = None,
+                horizon: str = "7 days"):
+    """Drain a subscription with a streaming query into an existing table.
+
+    Each micro-batch lands in its own ``(_writer, _batch)`` partition, and the
+    checkpoint commit of the batch is its acknowledgement: a restart continues
+    after the last committed batch, and a replayed batch replaces its own rows.
+    Deliveries are deduplicated on ``message_id`` in state kept for ``horizon``.
+    """
+    import hashlib
+
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    require_table(spark, table)
+    writer = hashlib.sha256(subscription.checkpoint.encode("utf-8")).hexdigest()[:16]
+    columns = [c for c in spark.table(table).columns if c not in (WRITER_COL, BATCH_COL)]
+    source = subscription.read_stream(spark)
+    time_col = "received_at" if "received_at" in source.columns else "publish_time"
+    deduped = source.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["message_id"])
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        write_unit(batch.select(*columns), table, writer, batch_id)
+
+    return (deduped.writeStream.foreachBatch(land)
+            .option("checkpointLocation", subscription.checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
