@@ -73,12 +73,16 @@ def classify_envelope(text: str | None) -> tuple[str | None, str | None, str | N
     return (None, name, "string", _clean(payload))
 
 
-@F.pandas_udf(ENVELOPE_TYPE)
-def _classify_batch(texts: pd.Series) -> pd.DataFrame:
+def _classify(texts: pd.Series) -> pd.DataFrame:
     rows = [classify_envelope(t) for t in texts]
     return pd.DataFrame(rows, columns=["error", "event_name", "payload_state", "payload"])
 
 
+# Marked nondeterministic so the optimizer never copies the call into pushed-down
+# filters, which would parse every body twice.
+_classify_batch = F.pandas_udf(_classify, ENVELOPE_TYPE).asNondeterministic()
+
+
 def envelope_of(data: Column) -> Column:
     """Struct of the envelope outcome for a binary message body."""
     ship_to_workers()

@@ -269,8 +269,7 @@ PAYLOAD_FIELDS_TYPE = T.StructType([
 ])
 
 
-@F.pandas_udf(PAYLOAD_FIELDS_TYPE)
-def _payload_fields_batch(payloads: pd.Series) -> pd.DataFrame:
+def _payload_fields(payloads: pd.Series) -> pd.DataFrame:
     out = [payload_fields(p) for p in payloads]
     return pd.DataFrame({
         "status": [s for s, _ in out],
@@ -279,6 +278,10 @@ def _payload_fields_batch(payloads: pd.Series) -> pd.DataFrame:
     })
 
 
+# Nondeterministic only to keep the optimizer from evaluating it twice.
+_payload_fields_batch = F.pandas_udf(_payload_fields, PAYLOAD_FIELDS_TYPE).asNondeterministic()
+
+
 def payload_fields_of(payload: Column) -> Column:
     """Struct ``status, fields: array<struct<field, kind, value>>`` of a payload column."""
     ship_to_workers()
@@ -302,7 +305,6 @@ def conform_udf(schemas: dict[int, list[tuple[str, T.DataType, bool]]],
     names = union.names
     ship_to_workers()
 
-    @F.pandas_udf(result_type)
     def conform_batch(keys: pd.Series, states: pd.Series, payloads: pd.Series) -> pd.DataFrame:
         errors, error_keys, rows = [], [], []
         for route_keys, state, payload in zip(keys, states, payloads):
@@ -319,4 +321,5 @@ def conform_udf(schemas: dict[int, list[tuple[str, T.DataType, bool]]],
         return pd.DataFrame({"error": errors, "error_key": pd.array(error_keys, dtype="Int32"),
                              "rows": rows})
 
-    return conform_batch
+    # Nondeterministic only to keep the optimizer from evaluating it twice.
+    return F.pandas_udf(conform_batch, result_type).asNondeterministic()
