@@ -187,3 +187,69 @@ def test_words_and_decoding(spark):
     assert rows[1].t is None
     assert rows[2].t == "" and rows[2].w == []
     assert WORD_PATTERN == "[A-Za-z0-9_']+"
+
+
+# Flat payload tokens, including awkward ones, for the native-versus-Python comparison.
+_tokens = st.one_of(
+    st.sampled_from(["None", "True", "False", "0", "-0", "-0.0", "7", "-12", "1.5", "45.80",
+                     "9223372036854775807", "9223372036854775808", "-9223372036854775808",
+                     "123456789012345678901234567890", "0.1000000000000000055511151231257827"]),
+    st.sampled_from(["'x'", "''", "'100'", "'+5'", "'-007'", "'1.'", "'.5'", "'1e5'", "' 5'", "'True'",
+                     "'2024-02-29 23:59:59'", "'2023-02-29 00:00:00'", "'2024-01-01 24:00:00'",
+                     "'2024-01-01 00:00:00.1'", "'2024-01-01 00:00:00.1234567'", "'0000-01-01 00:00:00'",
+                     "'2024-01-01T00:00:00'", "'café'", "'tab\there'"]),
+)
+_keys = st.sampled_from(["a", "b", "c", "zz"])
+
+
+_FIELD_SETS = [
+    [("a", "bigint", True), ("b", "double", False), ("c", "timestamp", False)],
+    [("a", "string", False), ("b", "boolean", False), ("c", "array<string>", False)],
+]
+
+
+_TOKEN_CHOICES = (
+    ["None", "True", "False", "0", "-0", "-0.0", "7", "-12", "1.5", "45.80",
+     "9223372036854775807", "9223372036854775808", "-9223372036854775808",
+     "123456789012345678901234567890", "0.1000000000000000055511151231257827"]
+    + ["'x'", "''", "'100'", "'+5'", "'-007'", "'1.'", "'.5'", "'1e5'", "' 5'", "'True'",
+       "'2024-02-29 23:59:59'", "'2023-02-29 00:00:00'", "'2024-01-01 24:00:00'",
+       "'2024-01-01 00:00:00.1'", "'2024-01-01 00:00:00.1234567'", "'0000-01-01 00:00:00'",
+       "'2024-01-01T00:00:00'", "'café'", "'tab\there'"])
+
+
+@pytest.mark.parametrize("which", [0, 1])
+def test_native_flat_path_equals_python_path(spark, which):
+    import random
+    import re
+
+    from busflow.functions.flat_payloads import FLAT_DICT
+    rnd = random.Random(which)
+    bodies = []
+    for _ in range(3000):
+        pairs = [(rnd.choice("abcz"), rnd.choice(_TOKEN_CHOICES)) for _ in range(rnd.randint(0, 5))]
+        comma = "," if pairs and rnd.random() < 0.3 else ""
+        bodies.append("{" + ", ".join(f"'{k}': {v}" for k, v in pairs) + comma + "}")
+    flat = re.compile(FLAT_DICT.replace("\\z", "").lstrip("^"))
+    assert all(flat.fullmatch(b) for b in bodies)
+    routes = routes_from_specs([{"event_name": "e", "tag": "t", "table": "t",
+                                 "fields": _FIELD_SETS[which]}]).validate()
+    envelopes = [json.dumps({"event_name": "e", "payload": b}).encode() for b in bodies]
+    got = route_outcomes(messages_df(spark, envelopes), routes).select(
+        F.col("message_id").cast("int").alias("i"), "conform_error", "conformed").collect()
+    assert len(got) == len(bodies)
+    fields = routes.routes[0].field_types()
+    for row in got:
+        body = bodies[row.i]
+        want_error, want_row = conform_value("string", body, fields)
+        assert row.conform_error == want_error, body
+        if want_error is None:
+            mine = row.conformed[0]
+            for name, value in want_row.items():
+                have = mine[name]
+                if isinstance(have, dt.datetime):
+                    have = int(have.replace(tzinfo=UTC).timestamp()) * 1_000_000 + have.microsecond
+                if isinstance(value, float):
+                    assert repr(value) == repr(have), (body, name)
+                else:
+                    assert have == value, (body, name, have, value)
