@@ -83,10 +83,35 @@ def _classify(texts: pd.Series) -> pd.DataFrame:
 _classify_batch = F.pandas_udf(_classify, ENVELOPE_TYPE).asNondeterministic()
 
 
+# The common envelope shape, read by the JVM: exactly the two keys, in either
+# order, each with a JSON string value, and only JSON whitespace around tokens.
+# Strings may use any escape except surrogate code points (left to Python).
+_WS = r"[ \t\n\r]*"
+# Unrolled so the regex engine loops once per escape, not once per character.
+_JSON_STRING = r'"[^"\\\x00-\x1f]*+(?:\\(?:["\\/bfnrt]|u(?![dD][89abAB])[0-9a-fA-F]{4})[^"\\\x00-\x1f]*+)*+"'
+_NAME = rf'"event_name"{_WS}:{_WS}{_JSON_STRING}'
+_PAYLOAD = rf'"payload"{_WS}:{_WS}{_JSON_STRING}'
+SIMPLE_ENVELOPE = (rf"^{_WS}\{{{_WS}(?:{_NAME}{_WS},{_WS}{_PAYLOAD}|{_PAYLOAD}{_WS},{_WS}{_NAME})"
+                   rf"{_WS}\}}{_WS}\z")
+_SIMPLE_FIELDS = "event_name STRING, payload STRING"
+# Longer bodies take the Python path, keeping regex work per row bounded.
+SIMPLE_MAX_CHARS = 8192
+
+
 def envelope_of(data: Column) -> Column:
-    """Struct of the envelope outcome for a binary message body."""
+    """Struct of the envelope outcome for a binary message body.
+
+    Bodies of the common two-key shape are read by ``from_json`` (exact for
+    that shape); all others, and invalid UTF-8, by the strict Python parser,
+    which receives NULL for the rows already handled.
+    """
     ship_to_workers()
-    return _classify_batch(decode_utf8(data))
+    text = decode_utf8(data)
+    simple = F.coalesce((F.length(text) <= SIMPLE_MAX_CHARS) & text.rlike(SIMPLE_ENVELOPE), F.lit(False))
+    parsed = F.from_json(text, _SIMPLE_FIELDS)
+    native = F.struct(F.lit(None).cast("string").alias("error"), parsed["event_name"].alias("event_name"),
+                      F.lit("string").alias("payload_state"), parsed["payload"].alias("payload"))
+    return F.when(simple, native).otherwise(_classify_batch(F.when(~simple, text)))
 
 
 def parse_envelopes(df: DataFrame, data_col: str = "data") -> DataFrame:

@@ -62,6 +62,11 @@ ENVELOPE_CASES = [
     (b'{"event_name":"e","payload":"{\'a\': \'x\'}"} junk', "not_object"),
     (b'  {"event_name":"e","payload":"{\'a\': \'x\'}"}\n', "row"),
     (b'{"event_name":"e","payload":"{\'a\': \'x\'}","n":NaN}', "not_object"),
+    (b'{ "payload" : "{\'a\': \'x\'}" ,\t"event_name" : "\\u0065" }', "row"),
+    (b'{"event_name":"e","payload":"{\'a\': \'x\\u00e9\\/\'}"}', "row_escaped"),
+    (b'{"event_name":"e","payload":"{\'a\': \'\\ud83d\\ude00\'}"}', "row_emoji"),
+    (b'{"event_name":"e","payload":"{\'a\': \'x\'}"}\x0b', "not_object"),
+    (b'{"event_name":"e","payload":"tab\there"}', "not_object"),
 ]
 
 
@@ -74,6 +79,10 @@ def test_envelope_edge_cases(spark, body, expected):
     bad = quarantined(outcomes).collect()
     if expected == "row":
         assert [r.a for r in rows] == ["x"] and not bad
+    elif expected == "row_escaped":
+        assert [r.a for r in rows] == ["x\u00e9/"] and not bad
+    elif expected == "row_emoji":
+        assert [r.a for r in rows] == ["\U0001F600"] and not bad
     elif expected == "dropped":
         assert not rows and not bad
     else:
