@@ -98,27 +98,29 @@ _SIMPLE_FIELDS = "event_name STRING, payload STRING"
 SIMPLE_MAX_CHARS = 8192
 
 
-def envelope_of(data: Column) -> Column:
-    """Struct of the envelope outcome for a binary message body.
+def parse_envelopes(df: DataFrame, data_col: str = "data") -> DataFrame:
+    """Add the flat envelope columns ``error, event_name, payload_state, payload``.
 
     Bodies of the common two-key shape are read by ``from_json`` (exact for
     that shape); all others, and invalid UTF-8, by the strict Python parser,
-    which receives NULL for the rows already handled.
+    which receives NULL for the rows already handled. The decoded text, the
+    shape test and the parsed struct are separate columns computed once, so
+    filters the optimizer pushes down only copy cheap column references.
     """
     ship_to_workers()
-    text = decode_utf8(data)
-    simple = F.coalesce((F.length(text) <= SIMPLE_MAX_CHARS) & text.rlike(SIMPLE_ENVELOPE), F.lit(False))
-    parsed = F.from_json(text, _SIMPLE_FIELDS)
-    native = F.struct(F.lit(None).cast("string").alias("error"), parsed["event_name"].alias("event_name"),
-                      F.lit("string").alias("payload_state"), parsed["payload"].alias("payload"))
-    return F.when(simple, native).otherwise(_classify_batch(F.when(~simple, text)))
-
-
-def parse_envelopes(df: DataFrame, data_col: str = "data") -> DataFrame:
-    """Add the flat envelope columns ``error, event_name, payload_state, payload``."""
-    return (df.withColumn("_env", envelope_of(F.col(data_col)))
-              .select("*", *[F.col("_env")[c].alias(c) for c in ENVELOPE_TYPE.names])
-              .drop("_env"))
+    text = F.col("_env_text")
+    simple = F.col("_env_simple")
+    out = df.withColumn("_env_text", decode_utf8(F.col(data_col)))
+    out = out.withColumn("_env_simple", F.coalesce(
+        (F.length(text) <= SIMPLE_MAX_CHARS) & text.rlike(SIMPLE_ENVELOPE), F.lit(False)))
+    out = out.withColumn("_env_json", F.when(simple, F.from_json(text, _SIMPLE_FIELDS)))
+    out = out.withColumn("_env_py", _classify_batch(F.when(~simple, text)))
+    py, js = F.col("_env_py"), F.col("_env_json")
+    return (out.withColumn("error", F.when(~simple, py["error"]))
+               .withColumn("event_name", F.when(simple, js["event_name"]).otherwise(py["event_name"]))
+               .withColumn("payload_state", F.when(simple, F.lit("string")).otherwise(py["payload_state"]))
+               .withColumn("payload", F.when(simple, js["payload"]).otherwise(py["payload"]))
+               .drop("_env_text", "_env_simple", "_env_json", "_env_py"))
 
 
 def build_envelope(event_name: Column, payload: Column) -> Column:
