@@ -1,0 +1,57 @@
+"""Frequent items in one pass with bounded memory (Misra–Gries summaries).
+
+A Misra–Gries summary with ``capacity`` counters keeps, for every item, a
+count that is at most the true count and at least the true count minus
+N / (capacity + 1), where N is the number of items summarised; every item
+more frequent than that bound is kept. Summaries are mergeable (Agarwal et
+al., "Mergeable Summaries", PODS 2012): add the counters of two summaries,
+subtract the (capacity + 1)-th largest count from all, drop the non-positive
+ones, and the bound holds for the union.
+
+Here each task summarises its partition batch by batch (vectorised counts of
+an Arrow batch, then a reduction back to ``capacity`` counters), so a task
+never holds more than ``capacity`` counters plus one batch. The partition
+summaries, at most ``capacity`` rows each, are merged by one aggregation.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from busflow.session import ship_to_workers
+
+
+def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
+    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts[counts > cut] - cut
+    return kept
+
+
+def frequent_items(df: DataFrame, col: str, capacity: int) -> DataFrame:
+    """``item, count``: a merged Misra–Gries summary of column ``col``.
+
+    Each count undercounts the true one by at most N / (capacity + 1).
+    """
+    ship_to_workers()
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[col].value_counts(dropna=True)
+            summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
+        yield pd.DataFrame({"item": summary.index.astype(str), "count": summary.values.astype("int64")})
+
+    partials = df.select(col).mapInPandas(summarise, "item string, count long")
+    merged = partials.groupBy("item").agg(F.sum("count").alias("count"))
+    # The (capacity + 1)-th largest merged count, found with a bounded top-k.
+    cut = (merged.orderBy(F.col("count").desc()).limit(capacity + 1)
+           .agg(F.when(F.count(F.lit(1)) > capacity, F.min("count")).otherwise(F.lit(0)))).scalar()
+    return (merged.withColumn("count", (F.col("count") - cut).cast("long"))
+            .where(F.col("count") > 0))

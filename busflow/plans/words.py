@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from busflow.functions.text import decode_utf8, encode_utf8, format_count, word_count_of, words_of
 from busflow.functions.timefmt import hour_start, utc_day, window_start
 from busflow.operators.scan import attach_prefix, prefix_before
+from busflow.operators.sketches import frequent_items
 from busflow.operators.windows import sum_per_key
 from busflow.plans.common import messages
 
@@ -170,15 +171,18 @@ def emit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.join(closes, "window_start").select("window_start", "closed_at", "words")
 
 
-def heavy_hitter_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words of the topic with their counts.
+# Counters of the frequent-items summary: the estimate error is at most
+# words / (HEAVY_HITTER_CAPACITY + 1), under 0.05% of all words.
+HEAVY_HITTER_CAPACITY = 2000
 
-    Partial aggregation before the exchange bounds what each task ships; the
-    final top-k keeps only ``k`` rows per partition before merging.
-    """
+
+def heavy_hitter_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent words of the topic, estimated in one pass with a
+    bounded-memory Misra–Gries summary (``operators.sketches``)."""
     occ = word_occurrences(text_messages(spark, data_dir), keep=())
-    counts = occ.groupBy("word").agg(F.count(F.lit(1)).alias("n_estimate"))
-    return counts.orderBy(F.col("n_estimate").desc(), F.col("word")).limit(k)
+    summary = frequent_items(occ, "word", HEAVY_HITTER_CAPACITY)
+    return (summary.orderBy(F.col("count").desc(), F.col("item")).limit(k)
+            .select(F.col("item").alias("word"), F.col("count").alias("n_estimate")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
