@@ -9,6 +9,8 @@ replaces exactly its own rows and never touches rows written by others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,18 +51,25 @@ def write_table(df: DataFrame, name: str) -> None:
 
 
 def write_unit(df: DataFrame, name: str, writer: str, batch: int) -> None:
-    """Write one unit of work into its own partition, replacing any earlier attempt."""
+    """Write one unit of work into its own partition, replacing any earlier attempt.
+
+    ``INSERT OVERWRITE`` with a fully static partition spec replaces exactly
+    that partition whatever the session's overwrite mode, so concurrent jobs
+    in one session cannot disturb each other's partitions.
+    """
     spark = df.sparkSession
     require_table(spark, name)
     columns = [c for c in spark.table(name).columns if c not in (WRITER_COL, BATCH_COL)]
-    out = df.select(*columns, F.lit(writer).alias(WRITER_COL), F.lit(batch).cast("long").alias(BATCH_COL))
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
+    view = f"_unit_{uuid.uuid4().hex}"
+    df.select(*columns).createOrReplaceTempView(view)
     try:
-        out.write.insertInto(name, overwrite=True)
+        writer_literal = writer.replace("\\", "\\\\").replace("'", "\\'")
+        cols = ", ".join(f"`{c}`" for c in columns)
+        spark.sql(f"INSERT OVERWRITE TABLE {name} "
+                  f"PARTITION (`{WRITER_COL}` = '{writer_literal}', `{BATCH_COL}` = {int(batch)}) "
+                  f"SELECT {cols} FROM {view}")
     finally:
-        spark.conf.set(key, previous)
+        spark.catalog.dropTempView(view)
 
 
 def read_rows(spark: SparkSession, name: str) -> DataFrame:
