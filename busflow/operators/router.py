@@ -15,13 +15,19 @@ from busflow.operators.routing import RouteSet, conform_matches, matches_of, rou
 QUARANTINE_COLUMNS = ("message_id", "error", "tag", "publish_time", "data")
 
 
-def route_outcomes(messages: DataFrame, routes: RouteSet, fan_out: bool = False) -> DataFrame:
+def route_outcomes(messages: DataFrame, routes: RouteSet, fan_out: bool = False,
+                   only_tags: list[str] | None = None) -> DataFrame:
     """Parse, match and convert one row per message, in a single pass.
 
     Returns the messages that are either envelope failures or matched a
     route, with ``error`` (envelope), ``conform_error``, ``error_tag`` and
     ``conformed`` (one struct per matching route). Unmatched valid envelopes
     vanish here, whatever their payload.
+
+    ``only_tags`` keeps just the messages that have a matching route with one
+    of those tags (and drops envelope failures) before any payload is
+    converted; a message keeps all its matches, since one failing route
+    fails the message for every route.
     """
     envelopes = parse_envelopes(messages)
     m = matches_of(routes, F.col("event_name"))
@@ -29,6 +35,9 @@ def route_outcomes(messages: DataFrame, routes: RouteSet, fan_out: bool = False)
         m = F.slice(m, 1, 1)
     kept = (envelopes.withColumn("matches", F.when(F.col("error").isNull(), m))
             .where(F.col("error").isNotNull() | F.col("matches").isNotNull()))
+    if only_tags:
+        wanted = F.array(*[F.lit(t) for t in only_tags])
+        kept = kept.where(F.exists("matches", lambda x: F.array_contains(wanted, x["tag"])))
     return conform_matches(kept, routes)
 
 

@@ -199,10 +199,13 @@ def drain_subscription(spark: SparkSession, data_dir: str, subscription: str = "
 def read_subscription(spark: SparkSession, data_dir: str, subscription: str = "audit-replay") -> DataFrame:
     """Unacknowledged messages of the subscription with their number of deliveries."""
     deliveries = load_table(spark, data_dir, "bus_messages")
-    per_msg = (deliveries.select("message_id", "received_at", "data", "publish_time")
-               .groupBy("message_id")
-               .agg(F.min_by(F.struct("data", "publish_time"), "received_at").alias("_f"),
-                    F.count_distinct("received_at").alias("deliveries")))
+    # One exchange on message_id serves both levels: receipts, then messages.
+    per_receipt = (deliveries.select("message_id", "received_at", "data", "publish_time")
+                   .repartition("message_id")
+                   .groupBy("message_id", "received_at")
+                   .agg(F.min_by(F.struct("data", "publish_time"), "received_at").alias("_r")))
+    per_msg = (per_receipt.groupBy("message_id")
+               .agg(F.min_by("_r", "received_at").alias("_f"), F.count(F.lit(1)).alias("deliveries")))
     out = per_msg.select("message_id", "_f.data", "_f.publish_time", "deliveries")
     return pending_messages(out, _acks(spark, data_dir), subscription)
 

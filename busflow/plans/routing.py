@@ -30,13 +30,17 @@ MAIN = "main"
 
 
 def _router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
-                 keep=("message_id",), routes: RouteSet | None = None) -> DataFrame:
+                 keep=("message_id",), routes: RouteSet | None = None,
+                 only_tags: list[str] | None = None) -> DataFrame:
     routes = (routes or route_set(spark, data_dir, set_name)).validate()
     msgs = messages(spark, data_dir)
     if since is not None:
         msgs = msgs.where(F.col("publish_time") >= F.lit(since))
     union = routes.union_schema().names
-    rows = delivered_rows(route_outcomes(msgs, routes, fan_out=fan_out_mode), keep=keep)
+    outcomes = route_outcomes(msgs, routes, fan_out=fan_out_mode, only_tags=only_tags)
+    rows = delivered_rows(outcomes, keep=keep)
+    if only_tags:
+        rows = rows.where(F.col("tag").isin(*only_tags))
     return rows.select("tag", *keep, *union)
 
 
@@ -76,7 +80,7 @@ def quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_errors_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages per route tag and error kind."""
     return (quarantined(_outcomes(spark, data_dir)).where(F.col("tag").isNotNull())
-            .groupBy("tag", "error").agg(F.count_distinct("message_id").alias("messages")))
+            .groupBy("tag", "error").agg(F.count(F.lit(1)).alias("messages")))
 
 
 def _envelopes(spark, data_dir) -> DataFrame:
@@ -122,8 +126,9 @@ def unrouted_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = route_set(spark, data_dir, MAIN)
     env = _envelopes(spark, data_dir).where(F.col("error").isNull())
     unmatched = env.where(matches_of(routes, F.col("event_name")).isNull())
+    # One row per message already, so a plain count is the distinct count.
     return (unmatched.groupBy("event_name")
-            .agg(F.count_distinct("message_id").alias("messages"),
+            .agg(F.count(F.lit(1)).alias("messages"),
                  F.min("publish_time").alias("first_publish"),
                  F.max("publish_time").alias("last_publish")))
 
@@ -152,7 +157,8 @@ def payload_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     pf = _payload_fields(spark, data_dir).where(F.col("status") == "ok")
     keys = pf.select("message_id", "tag", F.explode("fields.field").alias("field"))
     unknown = keys.where(~F.array_contains(F.element_at(known, F.col("tag")), F.col("field")))
-    return unknown.groupBy("tag", "field").agg(F.count_distinct("message_id").alias("messages"))
+    # Keys of one dict are distinct, so each message counts once per key.
+    return unknown.groupBy("tag", "field").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def conform_rows(spark: SparkSession, data_dir: str, tag: str = "pings") -> DataFrame:
@@ -183,7 +189,7 @@ def routed_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ping_stats_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed sensor pings per device and hour of their reading time."""
-    rows = _router_rows(spark, data_dir).where(F.col("tag") == "pings")
+    rows = _router_rows(spark, data_dir, only_tags=["pings"])
     return (rows.groupBy("device", hour_start(F.col("at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("pings"),
                  F.count("reading").alias("readings"),
@@ -195,7 +201,7 @@ def ping_stats_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed returns per stated reason."""
-    rows = _router_rows(spark, data_dir).where(F.col("tag") == "returns")
+    rows = _router_rows(spark, data_dir, only_tags=["returns"])
     reasons = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(F.array(F.lit(None).cast("string")))
     per = rows.select("message_id", "qty", F.explode(reasons).alias("reason"))
     # qty counts each return once per reason, even when it lists the reason twice.
@@ -208,8 +214,7 @@ def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_qty_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked-out quantity per store and 15-second publish-time window."""
-    rows = _router_rows(spark, data_dir, keep=("message_id", "publish_time")) \
-        .where(F.col("tag") == "checkouts")
+    rows = _router_rows(spark, data_dir, keep=("message_id", "publish_time"), only_tags=["checkouts"])
     return (rows.groupBy(window_start(F.col("publish_time")).alias("window_start"), "store")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").cast("long").alias("qty")))
 
