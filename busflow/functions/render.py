@@ -12,7 +12,7 @@ all other Unicode is kept as is and travels as UTF-8.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from busflow.functions.envelopes import build_envelope
@@ -59,3 +59,19 @@ def timestamp_text(ts: Column) -> Column:
 def envelope_body(event_name: Column, payload: Column) -> Column:
     """UTF-8 bytes of the JSON envelope."""
     return encode_utf8(build_envelope(event_name, payload))
+
+
+def format_timestamps(df: DataFrame, time_col: str, out: str) -> DataFrame:
+    """Add ``out``: the instant as UTC ``YYYY-MM-DD HH:MM:SS``, truncated to the second."""
+    return df.withColumn(out, timestamp_text(F.col(time_col)))
+
+
+def render_payloads(df: DataFrame, fields: list[tuple[str, Column]], out: str = "payload") -> DataFrame:
+    """Add ``out``: the rows as single-quoted Python dict literals (values quoted, NULL as None)."""
+    return df.withColumn(out, render_payload(fields))
+
+
+def build_envelopes(df: DataFrame, name_col: str = "event_name", payload_col: str = "payload",
+                    out: str = "envelope") -> DataFrame:
+    """Add ``out``: the compact JSON envelope of a name and a payload string."""
+    return df.withColumn(out, build_envelope(F.col(name_col), F.col(payload_col)))

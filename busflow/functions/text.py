@@ -30,6 +30,11 @@ def encode_utf8(text: Column) -> Column:
     return F.encode(text, "UTF-8")
 
 
+def encode_messages(df: DataFrame, text_col: str = "text", out: str = "data") -> DataFrame:
+    """Add ``data``: the UTF-8 bytes of a text column (message bodies)."""
+    return df.withColumn(out, encode_utf8(F.col(text_col)))
+
+
 def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """Array of the word occurrences of a text, in order."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -191,6 +191,16 @@ def fan_out_events(envelopes: DataFrame, routes: RouteSet) -> DataFrame:
             .drop("_route", "matches"))
 
 
+def filter_events(envelopes: DataFrame, event_name: str) -> DataFrame:
+    """Keep valid envelopes whose event name equals ``event_name`` exactly."""
+    return envelopes.where(F.col("error").isNull() & (F.col("event_name") == F.lit(event_name)))
+
+
+def tag_events(envelopes: DataFrame, event_name: str, tag: str) -> DataFrame:
+    """``filter_events`` plus a ``tag`` column (the tag need not equal the name)."""
+    return filter_events(envelopes, event_name).withColumn("tag", F.lit(tag))
+
+
 def split_by_tag(df: DataFrame, tags: list[str]) -> dict[str, DataFrame]:
     """One sub-DataFrame per declared tag."""
     return {t: df.where(F.col("tag") == F.lit(t)) for t in tags}

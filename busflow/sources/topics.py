@@ -152,3 +152,14 @@ def read_topic(spark: SparkSession, topic: FileTopic | LandedTopic, start=None,
     if start is not None:
         df = df.where(F.col("publish_time") >= F.lit(start))
     return df
+
+
+def write_topic(df: DataFrame, topic: FileTopic) -> None:
+    """Publish one message per row (batch). Streams use ``topic.stream_writer``."""
+    topic.publish(df)
+
+
+def read_subscription(spark: SparkSession, subscription: Subscription) -> DataFrame:
+    """The subscription's stream: a restart with its checkpoint continues after
+    the last committed micro-batch."""
+    return subscription.read_stream(spark)

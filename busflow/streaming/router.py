@@ -72,10 +72,15 @@ def dedupe_stream(deliveries: DataFrame, horizon: str = REDELIVERY_HORIZON) -> D
             .select("message_id", "data", "publish_time"))
 
 
-def process_batch(batch: DataFrame, batch_id: int, routes: RouteSet, sinks: RouterSinks,
-                  writer: str, fan_out: bool = False,
-                  on_table_written: Callable[[int, str], None] | None = None) -> None:
-    """Route one micro-batch into every table (replayable)."""
+def write_routes(batch: DataFrame, batch_id: int, routes: RouteSet, sinks: RouterSinks,
+                 writer: str, fan_out: bool = False,
+                 on_table_written: Callable[[int, str], None] | None = None) -> None:
+    """Route one batch of messages into every tag's table and the quarantine.
+
+    The outcomes are persisted once, then each tag is one filter and one
+    replay-safe partition write; used as the router's ``foreachBatch`` body
+    and directly for batch backfills.
+    """
     outcomes = route_outcomes(batch, routes, fan_out=fan_out).persist()
     try:
         rows = delivered_rows(outcomes)
@@ -111,7 +116,7 @@ def start_router(deliveries: DataFrame, routes: RouteSet, sinks: RouterSinks, ch
         deliveries.select("message_id", "data", "publish_time")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, routes, sinks, writer, fan_out, on_table_written)
+        write_routes(batch, batch_id, routes, sinks, writer, fan_out, on_table_written)
 
     return (msgs.writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
