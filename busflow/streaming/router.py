@@ -161,3 +161,19 @@ def create_router_tables(spark: SparkSession, routes: RouteSet, location: str,
         qname = prefix + quarantine
         create_table(spark, qname, qschema, f"{location}/{quarantine}")
     return RouterSinks(tables, qname)
+
+
+def backfill_routes(messages: DataFrame, routes: RouteSet, sinks: RouterSinks, since,
+                    fan_out: bool = False) -> None:
+    """Route, in batch, the messages published at or after ``since`` into the tables.
+
+    The rows go to the partition keyed by the writer ``backfill`` and the
+    start time, so running the same backfill again replaces its earlier rows
+    instead of adding them twice. ``messages`` holds one row per message
+    (``message_id, data, publish_time``).
+    """
+    spark = messages.sparkSession
+    check_router(spark, routes, sinks)
+    since_key = int(since.timestamp() * 1_000_000)
+    selected = messages.where(F.col("publish_time") >= F.lit(since))
+    write_routes(selected, since_key, routes, sinks, writer="backfill", fan_out=fan_out)
