@@ -41,7 +41,8 @@ def test_sample_envelope_routes_to_one_typed_row(spark):
         [("super duper", "CO", 100, dt.datetime(2024, 1, 1, 0, 0, 7))]
 
 
-# Envelope bodies and their outcome for one route on event name 'e'.
+# Envelope bodies and their outcome for one route on event name 'e'. All are
+# made up for the test, including the broken and non-UTF-8 ones.
 ENVELOPE_CASES = [
     (b'{"event_name":"e","payload":"{\'a\': \'x\'}","extra":1}', "row"),
     (b'{"event_name":"E","payload":"{\'a\': \'x\'}"}', "dropped"),
@@ -190,6 +191,7 @@ def test_rendered_payload_round_trips(spark, values):
 
 
 def test_words_and_decoding(spark):
+    # Made-up bodies: one text, one surrogate encoded as UTF-8 (invalid), one empty.
     df = spark.createDataFrame([(b"It's a caf\xc3\xa9, A a_b 42 x-y",), (b"\xed\xa0\x80",), (b"",)], "d binary")
     rows = df.select(words_of(decode_utf8(F.col("d"))).alias("w"), decode_utf8(F.col("d")).alias("t")).collect()
     assert rows[0].w == ["It's", "a", "caf", "A", "a_b", "42", "x", "y"]
@@ -198,7 +200,8 @@ def test_words_and_decoding(spark):
     assert WORD_PATTERN == "[A-Za-z0-9_']+"
 
 
-# Flat payload tokens, including awkward ones, for the native-versus-Python comparison.
+# Flat payload tokens, including awkward ones, for the native-versus-Python
+# comparison; the payloads built from them are made up for the test.
 _tokens = st.one_of(
     st.sampled_from(["None", "True", "False", "0", "-0", "-0.0", "7", "-12", "1.5", "45.80",
                      "9223372036854775807", "9223372036854775808", "-9223372036854775808",

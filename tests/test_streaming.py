@@ -34,6 +34,7 @@ UTC = dt.timezone.utc
 
 
 def _msgs(spark, items):
+    """Made-up text messages for the test: (publish time, text) pairs."""
     rows = [(str(uuid.uuid4()), text.encode("utf-8"), None, None, ts) for ts, text in items]
     return spark.createDataFrame(rows, MESSAGE_SCHEMA)
 
