@@ -133,6 +133,32 @@ def with_watermark(msgs: DataFrame) -> DataFrame:
     return out.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
 
 
+def window_closes(msgs: DataFrame) -> DataFrame:
+    """``window_start, closed_at`` for every window holding a message.
+
+    A window closes at the earliest arrival of any message published at or
+    after its end, i.e. of any message in a later window: a suffix minimum
+    over one row per window, scanned in descending window order with the
+    range-partitioned scan.
+    """
+    first_arrival = msgs.groupBy("window_start").agg(F.min("arrived_at").alias("first_arrival"))
+    desc = first_arrival.withColumn("neg_start", -F.unix_micros("window_start"))
+    closes = prefix_before(desc, "neg_start", "first_arrival", fn="min", out="closed_at")
+    return closes.select(F.timestamp_micros(-F.col("neg_start")).alias("window_start"), "closed_at")
+
+
+def with_late_flag(msgs: DataFrame, closes: DataFrame | None = None) -> DataFrame:
+    """Add ``closed_at`` and ``late``: the message arrived after its window had closed.
+
+    Equivalent to comparing the window end with the message's watermark (some
+    strictly earlier arrival was published at or after the window end), but
+    needs only one row per window instead of a scan over all arrivals.
+    """
+    closes = window_closes(msgs) if closes is None else closes
+    out = msgs.join(closes, "window_start", "left")
+    return out.withColumn("late", F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False)))
+
+
 def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a zero-lateness live stream drops, with the watermark they met."""
     late = with_watermark(text_messages(spark, data_dir)).where("late")
@@ -141,34 +167,27 @@ def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count a zero-lateness live stream publishes."""
-    on_time = with_watermark(text_messages(spark, data_dir)).where(~F.col("late"))
+    on_time = with_late_flag(text_messages(spark, data_dir)).where(~F.col("late"))
     return window_counts(on_time)
 
 
 def late_messages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late messages and their words per window."""
-    late = with_watermark(text_messages(spark, data_dir)).where("late")
+    late = with_late_flag(text_messages(spark, data_dir)).where("late")
     return (late.groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("late_messages"),
                  F.sum(word_count_of(F.col("text"))).cast("long").alias("late_words")))
 
 
 def emit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each window the live count emits: when it closes, and its word total.
-
-    A window closes at the earliest arrival of any message published at or
-    after its end: a suffix minimum over windows, scanned in descending
-    window order with the same range-partitioned scan.
-    """
-    msgs = with_watermark(text_messages(spark, data_dir))
-    first_arrival = msgs.groupBy("window_start").agg(F.min("arrived_at").alias("first_arrival"))
-    desc = first_arrival.withColumn("neg_start", -F.unix_micros("window_start"))
-    closes = prefix_before(desc, "neg_start", "first_arrival", fn="min", out="closed_at")
-    closes = closes.select((-F.col("neg_start")).alias("_us"), "closed_at") \
-                   .select(F.timestamp_micros("_us").alias("window_start"), "closed_at")
-    words = window_counts(msgs.where(~F.col("late"))).groupBy("window_start") \
-        .agg(F.sum("n").cast("long").alias("words"))
-    return words.join(closes, "window_start").select("window_start", "closed_at", "words")
+    """For each window the live count emits: when it closes, and its word total."""
+    text = text_messages(spark, data_dir)
+    closes = window_closes(text)
+    on_time = with_late_flag(text, closes).where(~F.col("late"))
+    words = on_time.where(F.col("text").isNotNull()).groupBy("window_start") \
+        .agg(F.sum(word_count_of(F.col("text"))).cast("long").alias("words"))
+    return words.where(F.col("words") > 0).join(closes, "window_start") \
+        .select("window_start", "closed_at", "words")
 
 
 # Counters of the frequent-items summary: the estimate error is at most
