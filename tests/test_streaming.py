@@ -185,3 +185,20 @@ def test_backfill_twice_replaces_its_rows(spark):
     got = router_tables_union(spark, routes, sinks)
     want = route_backfill(spark, d)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_word_count_quarantines_undecodable_bodies(spark):
+    folder = run_dir(spark, "test-quarantine")
+    topic = FileTopic(f"{folder}/in")
+    job = WordCountJob(FileTopic(f"{folder}/out"), f"{folder}/ckpt", FileTopic(f"{folder}/control"),
+                       f"{folder}/quarantine")
+    ensure_control(spark, job)
+    t0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up bodies: one valid, one with a stray byte, then a later heartbeat.
+    rows = [("ok", b"a a", None, None, t0), ("bad", b"a \xff b", None, None, t0),
+            ("beat", b"", None, None, t0 + dt.timedelta(minutes=1))]
+    topic.publish(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    _run(start_word_count(spark, job, topic=topic))
+    counts = [(r.word, r.n) for r in published_counts(spark, job.output).collect()]
+    assert counts == [("a", 2)]
+    assert [r.message_id for r in spark.read.parquet(job.quarantine_path).collect()] == ["bad"]
