@@ -25,7 +25,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from busflow.functions.flat_payloads import conform_flat, flat_columns, is_flat, with_flat_fields
+from busflow.functions.flat_payloads import (
+    conform_flat,
+    flat_columns,
+    is_flat,
+    native_shapes,
+    with_flat_fields,
+)
 from busflow.functions.literals import conform_udf, from_wire, supported
 
 # A route set is configuration, not data; refuse anything that is not.
@@ -242,8 +248,10 @@ def conform_matches(matched: DataFrame, routes: RouteSet) -> DataFrame:
                    .when(state == "not_string", F.lit("payload_not_string")))
 
     out = matched.withColumn("_payload", _preprocessed_payload(routes, keys[0]))
-    out = out.withColumn("_flat", F.coalesce((state == "string") & is_flat(F.col("_payload")), F.lit(False)))
-    out = with_flat_fields(out, "_payload", "_flat", union)
+    lists, dicts = native_shapes(union)
+    out = out.withColumn("_flat", F.coalesce((state == "string") & is_flat(F.col("_payload"), lists, dicts),
+                                             F.lit(False)))
+    out = with_flat_fields(out, "_payload", "_flat", union, lists, dicts)
     per_route = {i: conform_flat(fields, union) for i, fields in schemas.items()}
     out = out.select("*", *[per_route[i][0].alias(f"_err_{i}") for i in per_route])
 
@@ -281,7 +289,7 @@ def conform_matches(matched: DataFrame, routes: RouteSet) -> DataFrame:
     return (out.withColumn("conform_error", error)
                .withColumn("error_tag", F.try_element_at(tags, error_key + 1))
                .withColumn("conformed", F.when(F.col("conform_error").isNull(), conformed))
-               .drop("_conf", "_payload", "_flat", *flat_columns(union), *[f"_err_{i}" for i in per_route]))
+               .drop("_conf", "_payload", "_flat", *flat_columns(union, dicts), *[f"_err_{i}" for i in per_route]))
 
 
 def routed_rows(conformed: DataFrame, keep: tuple[str, ...] = ("message_id",)) -> DataFrame:

@@ -203,6 +203,9 @@ def test_words_and_decoding(spark):
 _FIELD_SETS = [
     [("a", "bigint", True), ("b", "double", False), ("c", "timestamp", False)],
     [("a", "string", False), ("b", "boolean", False), ("c", "array<string>", False)],
+    [("a", "array<string>", False), ("b", "struct<channel:string,retries:bigint>", False),
+     ("c", "string", False)],
+    [("a", "array<bigint>", False), ("b", "date", False), ("c", "string", False)],
 ]
 
 
@@ -218,20 +221,24 @@ _TOKEN_CHOICES = (
        "'2024-01-01T00:00:00'", "'café'", "'tab\there'"])
 
 
-@pytest.mark.parametrize("which", [0, 1])
+@pytest.mark.parametrize("which", [0, 1, 2, 3])
 def test_native_flat_path_equals_python_path(spark, which):
     import random
     import re
 
-    from busflow.functions.flat_payloads import FLAT_DICT
+    from busflow.functions.flat_payloads import flat_dict_pattern, native_shapes
     rnd = random.Random(which)
     bodies = []
     for _ in range(3000):
         pairs = [(rnd.choice("abcz"), rnd.choice(_TOKEN_CHOICES)) for _ in range(rnd.randint(0, 5))]
         comma = "," if pairs and rnd.random() < 0.3 else ""
-        bodies.append("{" + ", ".join(f"'{k}': {v}" for k, v in pairs) + comma + "}")
-    flat = re.compile(FLAT_DICT.replace("\\z", "").lstrip("^"))
-    assert all(flat.fullmatch(b) for b in bodies)
+        quote = lambda k: f"'{k}'" if rnd.random() < 0.7 else f'"{k}"'
+        bodies.append("{" + ", ".join(f"{quote(k)}: {v}" for k, v in pairs) + comma + "}")
+    lists, dicts = native_shapes(routes_from_specs([{"event_name": "e", "tag": "t", "table": "t",
+                                                     "fields": _FIELD_SETS[which]}]).union_schema())
+    flat = re.compile(flat_dict_pattern(lists, dicts).replace("\\z", "").lstrip("^"))
+    # Most generated payloads take the JVM path; the rest check the fallback agrees too.
+    assert sum(1 for b in bodies if flat.fullmatch(b)) > len(bodies) // 4
     routes = routes_from_specs([{"event_name": "e", "tag": "t", "table": "t",
                                  "fields": _FIELD_SETS[which]}]).validate()
     envelopes = [json.dumps({"event_name": "e", "payload": b}).encode() for b in bodies]
@@ -251,5 +258,9 @@ def test_native_flat_path_equals_python_path(spark, which):
                     have = int(have.replace(tzinfo=UTC).timestamp()) * 1_000_000 + have.microsecond
                 if isinstance(value, float):
                     assert repr(value) == repr(have), (body, name)
+                elif isinstance(value, dict):
+                    assert have.asDict() == value, (body, name, have, value)
+                elif isinstance(have, dt.date) and not isinstance(have, dt.datetime):
+                    assert (have - dt.date(1970, 1, 1)).days == value, (body, name)
                 else:
                     assert have == value, (body, name, have, value)
