@@ -34,11 +34,6 @@ def _combine(fn: str, a: Column, b: Column) -> Column:
     return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda x, y: x & y, conds)
-
-
 def prefix_before(df: DataFrame, order_col: str, value_col: str | Column, fn: str = "max",
                   group_cols: tuple[str, ...] = (), out: str = "prefix",
                   partitions: int | None = None) -> DataFrame:

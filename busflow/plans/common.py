@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from busflow.operators.deliveries import first_deliveries
 from busflow.operators.routing import RouteSet, load_route_set
@@ -18,8 +17,3 @@ def messages(spark: SparkSession, data_dir: str, table: str = "bus_messages",
 
 def route_set(spark: SparkSession, data_dir: str, name: str) -> RouteSet:
     return load_route_set(load_table(spark, data_dir, "route_specs"), name)
-
-
-def hour_of(col: str):
-    from busflow.functions.timefmt import hour_start
-    return hour_start(F.col(col))

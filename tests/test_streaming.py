@@ -6,7 +6,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from busflow.operators.routing import routes_from_specs
