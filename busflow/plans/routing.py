@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busflow.functions.envelopes import parse_envelopes
+from busflow.functions.flat_payloads import fields_of, has_float, is_flat, pairs_of
 from busflow.functions.literals import payload_fields_of
 from busflow.functions.timefmt import hour_start, window_start
 from busflow.operators.router import delivered_rows, quarantined, route_outcomes
@@ -134,12 +135,23 @@ def unrouted_event_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _payload_fields(spark, data_dir) -> DataFrame:
+    """Top-level fields of first-match payloads that are strings.
+
+    Flat payloads without float values are split by JVM expressions; the
+    rest (and floats, whose text is Python's shortest repr) by the Python
+    literal parser, which receives NULL for the rows already handled.
+    """
     routes = route_set(spark, data_dir, MAIN)
-    matched = match_routes(_envelopes(spark, data_dir), routes)
-    return (matched.where(F.col("payload_state") == "string")
-            .withColumn("_pf", payload_fields_of(F.col("payload")))
-            .select("message_id", F.col("matches")[0]["tag"].alias("tag"),
-                    F.col("_pf.status").alias("status"), F.col("_pf.fields").alias("fields")))
+    matched = match_routes(_envelopes(spark, data_dir), routes).where(F.col("payload_state") == "string")
+    out = matched.withColumn("_pairs", F.when(is_flat(F.col("payload"), True, True),
+                                              pairs_of(F.col("payload"), True, True)))
+    out = out.withColumn("_fast", F.coalesce(F.col("_pairs").isNotNull() & ~has_float(F.col("_pairs")),
+                                             F.lit(False)))
+    out = out.withColumn("_pf", payload_fields_of(F.when(~F.col("_fast"), F.col("payload"))))
+    return out.select("message_id", F.col("matches")[0]["tag"].alias("tag"),
+                      F.when(F.col("_fast"), F.lit("ok")).otherwise(F.col("_pf.status")).alias("status"),
+                      F.when(F.col("_fast"), fields_of(F.col("_pairs")))
+                       .otherwise(F.col("_pf.fields")).alias("fields"))
 
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -264,3 +264,27 @@ def test_native_flat_path_equals_python_path(spark, which):
                     assert (have - dt.date(1970, 1, 1)).days == value, (body, name)
                 else:
                     assert have == value, (body, name, have, value)
+
+
+def test_native_payload_fields_equal_python(spark):
+    import random
+
+    from busflow.functions.flat_payloads import fields_of, has_float, is_flat, pairs_of
+    rnd = random.Random(11)
+    bodies = []
+    for _ in range(3000):
+        pairs = [(rnd.choice("abcz"), rnd.choice(_TOKEN_CHOICES)) for _ in range(rnd.randint(0, 5))]
+        bodies.append("{" + ", ".join(f"'{k}': {v}" for k, v in pairs) + "}")
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, p string")
+    pairs = pairs_of(F.col("p"), True, True)
+    got = df.select("i", is_flat(F.col("p"), True, True).alias("flat"),
+                    F.when(is_flat(F.col("p"), True, True) & ~has_float(pairs), fields_of(pairs)).alias("f")).collect()
+    checked = 0
+    for row in got:
+        if row.f is None:
+            continue
+        status, fields = payload_fields(bodies[row.i])
+        assert status == "ok"
+        assert sorted((f.field, f.kind, f.value) for f in row.f) == sorted(fields), bodies[row.i]
+        checked += 1
+    assert checked > 1000
