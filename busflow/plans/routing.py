@@ -245,3 +245,19 @@ SELECT route_set, routes,
        NOT (tag_two OR table_two) AS valid
 FROM flags
 """
+
+
+def payload_fast_path_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-match route tag and publish hour: routed string payloads, and how
+    many the JVM path converts versus the Python literal parser, to size the
+    slow path before it shows in latency."""
+    from busflow.functions.flat_payloads import native_shapes
+    routes = route_set(spark, data_dir, MAIN).validate()
+    lists, dicts = native_shapes(routes.union_schema())
+    matched = match_routes(_envelopes(spark, data_dir), routes).where(F.col("payload_state") == "string")
+    native = F.coalesce(is_flat(F.col("payload"), lists, dicts), F.lit(False))
+    return (matched.groupBy(F.col("matches")[0]["tag"].alias("tag"),
+                            hour_start(F.col("publish_time")).alias("hour_start"))
+            .agg(F.count(F.lit(1)).alias("payloads"),
+                 F.count(F.when(native, 1)).alias("native"),
+                 F.count(F.when(~native, 1)).alias("python")))

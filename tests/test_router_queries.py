@@ -228,3 +228,30 @@ def test_envelope_errors_by_kind(spark, folder):
         c[(pt, brute.envelope(m["data"])[0] or "ok")] += 1
     assert _spark_bag(routing.envelope_errors_by_kind(spark, d), ["hour_start", "outcome", "messages"]) == \
         _bag([(*k, n) for k, n in c.items()])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payload_fast_path_coverage(spark, folder):
+    import re
+
+    from busflow.functions.flat_payloads import flat_dict_pattern
+    d = sf_dir(folder)
+    rs = brute.routes(d, "main")
+    flat = re.compile(flat_dict_pattern(True, True).replace("\\z", "\\Z"))
+    want = Counter()
+    for m in brute.first_deliveries(d):
+        err, name, state, payload = brute.envelope(m["data"])
+        matches = [r for r in rs if r["event_name"] == name]
+        if err or state != "string" or not matches:
+            continue
+        hour = _naive(m["publish_time"]).replace(minute=0, second=0, microsecond=0)
+        native = len(payload) <= 8192 and bool(flat.match(payload))
+        want[(matches[0]["tag"], hour, native)] += 1
+    got = Counter()
+    for r in routing.payload_fast_path_coverage(spark, d).collect():
+        assert r.payloads == r.native + r.python
+        if r.native:
+            got[(r.tag, r.hour_start, True)] += r.native
+        if r.python:
+            got[(r.tag, r.hour_start, False)] += r.python
+    assert got == want
