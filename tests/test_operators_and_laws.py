@@ -239,3 +239,13 @@ def test_frequent_items_error_bound(spark):
     for item, n in exact.items():
         est = got.get(item, 0)
         assert n - bound <= est <= n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_flags_agree_between_watermark_and_window_close(spark, folder):
+    d = sf_dir(folder)
+    msgs = words.text_messages(spark, d)
+    by_watermark = {r.message_id: r.late for r in words.with_watermark(msgs).select("message_id", "late").collect()}
+    by_close = {r.message_id: r.late for r in words.with_late_flag(msgs).select("message_id", "late").collect()}
+    assert by_watermark == by_close
+    assert any(by_close.values()) or folder == "odd"
