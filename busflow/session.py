@@ -2,13 +2,16 @@
 
 Streaming checkpoints, file topics and lineage-cutting tables must live on
 storage every executor can reach. The cluster names that place in
-``spark.checkpoint.dir``; this module only reads it. A session without the
-setting is refused, because a machine-local temporary folder would not survive
-the loss of an executor.
+``spark.checkpoint.dir``; this module only reads it. A cluster session without
+the setting is refused, because a machine-local temporary folder would not
+survive the loss of an executor. Only a ``local`` master, where driver and
+executor are one process, gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
+    if not root and re.match(r"local(\[|$)", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="busflow-run-")
+        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set; point it at shared storage "
@@ -50,7 +56,6 @@ def ship_package(spark: SparkSession) -> None:
     every node or pass it with ``--py-files``.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
