@@ -21,10 +21,16 @@ WORD_SHARE = 1e-6
 PAIR_SHARE = 1e-5
 #: Counts up to this one are discounted by Good-Turing; larger ones are reliable.
 DISCOUNTED = 5
+#: Texts handled at a time in a task; bounds its memory.
+BLOCK = 2_000
 #: Stands for the end of a text.
 END = np.uint64(0x5EED)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, BLOCK) for batch in batches for at in range(0, len(batch), BLOCK))
+
+
 def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words with an end token after each text, and where each text begins."""
     words, first = hashed_words(column)
@@ -47,7 +53,7 @@ def _count(texts: DataFrame, keys_of) -> DataFrame:
     ship_to_workers()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             keys, n = np.unique(keys_of(*_tokens(batch.column(0))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -154,7 +160,7 @@ def score_texts(df: DataFrame, model: BackoffModel, words: DataFrame) -> DataFra
     kind = df.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             tokens, bounds = _tokens(batch.column(2))
             at = _lookup(tokens, model.words)
             word_log = np.where(at >= 0, model.word_log(np.append(model.counts, 0)[at]), 0.0)
