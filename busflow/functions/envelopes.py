@@ -39,7 +39,8 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_reject_constant)
+# No number is ever used, so integers of any length pass without conversion.
+_DECODER = json.JSONDecoder(parse_constant=_reject_constant, parse_int=lambda _: 0)
 
 
 def _clean(text: str) -> str:
@@ -94,8 +95,6 @@ _PAYLOAD = rf'"payload"{_WS}:{_WS}{_JSON_STRING}'
 SIMPLE_ENVELOPE = (rf"^{_WS}\{{{_WS}(?:{_NAME}{_WS},{_WS}{_PAYLOAD}|{_PAYLOAD}{_WS},{_WS}{_NAME})"
                    rf"{_WS}\}}{_WS}\z")
 _SIMPLE_FIELDS = "event_name STRING, payload STRING"
-# Longer bodies take the Python path, keeping regex work per row bounded.
-SIMPLE_MAX_CHARS = 8192
 
 
 def parse_envelopes(df: DataFrame, data_col: str = "data") -> DataFrame:
@@ -112,7 +111,7 @@ def parse_envelopes(df: DataFrame, data_col: str = "data") -> DataFrame:
     simple = F.col("_env_simple")
     out = df.withColumn("_env_text", decode_utf8(F.col(data_col)))
     out = out.withColumn("_env_simple", F.coalesce(
-        (F.length(text) <= SIMPLE_MAX_CHARS) & text.rlike(SIMPLE_ENVELOPE), F.lit(False)))
+        text.rlike(SIMPLE_ENVELOPE), F.lit(False)))
     out = out.withColumn("_env_json", F.when(simple, F.from_json(text, _SIMPLE_FIELDS)))
     out = out.withColumn("_env_py", _classify_batch(F.when(~simple, text)))
     py, js = F.col("_env_py"), F.col("_env_json")

@@ -27,6 +27,7 @@ import ast
 import calendar
 import datetime as dt
 import re
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import Column
@@ -61,13 +62,32 @@ class BadValue(Exception):
 
 
 def parse_literal(text: str):
-    """The value of a Python 3 literal, or ``_NOT_LITERAL``."""
+    """The value of a Python 3 literal, or ``_NOT_LITERAL``.
+
+    Calls such as ``set()``, ``...`` and text after the literal, comments
+    included, are not part of a literal.
+    """
     try:
-        return ast.literal_eval(text)
+        tree = ast.parse(text.lstrip(" \t"), mode="eval")
+        if any(isinstance(n, ast.Call) or (isinstance(n, ast.Constant) and n.value is Ellipsis)
+               for n in ast.walk(tree)) or ("#" in text and _comment_after(tree.body, text.lstrip(" \t"))):
+            return _NOT_LITERAL
+        return ast.literal_eval(tree)
     except Exception:  # SyntaxError, ValueError, TypeError, MemoryError, RecursionError
         return _NOT_LITERAL
 
 
+def _comment_after(node: ast.expr, text: str) -> bool:
+    lines = re.split(r"\r\n|\r|\n", text)[node.end_lineno - 1:]
+    lines[0] = lines[0].encode("utf-8", "surrogatepass")[node.end_col_offset:].decode("utf-8", "surrogatepass")
+    return any("#" in line for line in lines)
+
+
+def _int_text(value: int) -> str:
+    """Decimal digits of an integer of any size (``str`` refuses very long ones)."""
+    return format(Decimal(value), "f")
+
+
 def kind_of(value) -> str:
     return _KIND_NAMES.get(type(value), type(value).__name__)
 
@@ -78,7 +98,7 @@ def value_text(value) -> str | None:
     if isinstance(value, bool):
         return "True" if value else "False"
     if isinstance(value, (str, int)):
-        return _clean(value) if isinstance(value, str) else str(value)
+        return _clean(value) if isinstance(value, str) else _int_text(value)
     if isinstance(value, float):
         return repr(value)
     return None
@@ -93,6 +113,8 @@ def _clean(text: str) -> str:
 
 
 def _field_key(key) -> str:
+    if isinstance(key, int) and not isinstance(key, bool):
+        return _int_text(key)
     return _clean(key) if isinstance(key, str) else repr(key)
 
 
@@ -158,7 +180,8 @@ def convert(value, dtype: T.DataType):
             raise BadValue
         if isinstance(value, int):
             number = value
-        elif isinstance(value, str) and _INT_TEXT.fullmatch(value):
+        elif isinstance(value, str) and _INT_TEXT.fullmatch(value) \
+                and len(value.lstrip("+-0")) < 20:  # more digits fit no integer type
             number = int(value)
         else:
             raise BadValue

@@ -42,7 +42,8 @@ def words_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
 
 def word_count_of(text: Column, pattern: str = WORD_PATTERN) -> Column:
     """Number of word occurrences of a text (0 for NULL)."""
-    return F.coalesce(F.size(words_of(text, pattern)), F.lit(0)).cast("long")
+    # The size of NULL is -1 outside ANSI mode.
+    return F.when(text.isNull(), 0).otherwise(F.size(words_of(text, pattern))).cast("long")
 
 
 def extract_words(df: DataFrame, text_col: str = "text", pattern: str = WORD_PATTERN,
