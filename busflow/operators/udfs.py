@@ -2,8 +2,8 @@
 
 ``map_rows`` takes either a Column function (kept JVM-side, inside codegen)
 or a plain Python function on values, which runs vectorised in an
-Arrow-batched pandas UDF. ``flat_map_rows`` runs a user's generator over each
-row with ``mapInPandas``; the generator may yield any number of rows, each
+Arrow-batched UDF: a NULL arrives as None and integers keep all their digits.
+``flat_map_rows`` runs a user's generator over each row with ``mapInArrow``; the generator may yield any number of rows, each
 optionally tagged, and the output is partitioned exactly like the input (no
 shuffle).
 """
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from busflow.session import ship_to_workers
 
@@ -39,9 +40,11 @@ def map_rows(df: DataFrame, fn: Callable, col: str, out: str | None = None,
         return_type = T.StringType()
     ship_to_workers()
 
-    @F.pandas_udf(return_type)
-    def apply(values: pd.Series) -> pd.Series:
-        return pd.Series([None if v is None else fn(v) for v in values], dtype=object)
+    result = to_arrow_type(T._parse_datatype_string(return_type) if isinstance(return_type, str) else return_type)
+
+    @F.arrow_udf(return_type)
+    def apply(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else fn(v) for v in values.to_pylist()], result)
 
     return df.withColumn(target, apply(F.col(col)))
 
@@ -58,10 +61,12 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable], schema: T.Struc
     names = out_schema.names
     ship_to_workers()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    result = to_arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for record in batch.to_dict("records"):
+            for record in batch.to_pylist():
                 for item in fn(record):
                     if tag_col is not None and isinstance(item, tuple) and len(item) == 2 \
                             and isinstance(item[1], (dict, tuple)):
@@ -74,6 +79,6 @@ def flat_map_rows(df: DataFrame, fn: Callable[[dict], Iterable], schema: T.Struc
                         rows.append(item)
                     else:
                         rows.append(dict(zip(names, item)))
-            yield pd.DataFrame(rows, columns=names)
+            yield pa.RecordBatch.from_pylist(rows, result)
 
-    return df.mapInPandas(run, out_schema)
+    return df.mapInArrow(run, out_schema)
