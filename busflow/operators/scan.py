@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from busflow.session import materialize
+
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -51,7 +53,8 @@ def prefix_before(df: DataFrame, order_col: str, value_col: str | Column, fn: st
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     ties = df.groupBy(*keys).agg(agg(value).alias("_here"))
-    ranged = ties.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Written once: both uses below must see the same rows under the same partition number.
+    ranged = materialize(ties.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()), "scan")
 
     local_w = (Window.partitionBy("_pid", *groups).orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, -1))
