@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from busflow.operators.deliveries import first_deliveries
 from busflow.session import ensure_checkpoint_dir
 from busflow.sources.sinks import BATCH_COL, WRITER_COL, create_table, require_table, write_unit
+from busflow.streaming.landed import LandedIds
 
 ACK_LOG_SCHEMA = T.StructType([
     T.StructField("subscription", T.StringType()),
@@ -95,14 +96,13 @@ def drain(spark: SparkSession, job: DrainJob, deliveries: DataFrame, acks: DataF
     return run
 
 
-def start_drain(subscription, table: str, trigger: dict | None = None,
-                horizon: str = "7 days"):
+def start_drain(subscription, table: str, trigger: dict | None = None):
     """Drain a subscription with a streaming query into an existing table.
 
     Each micro-batch lands in its own ``(_writer, _batch)`` partition, and the
     checkpoint commit of the batch is its acknowledgement: a restart continues
     after the last committed batch, and a replayed batch replaces its own rows.
-    Deliveries are deduplicated on ``message_id`` in state kept for ``horizon``.
+    A message lands once however late it or its redeliveries arrive.
     """
     import hashlib
 
@@ -113,13 +113,17 @@ def start_drain(subscription, table: str, trigger: dict | None = None,
     writer = hashlib.sha256(subscription.checkpoint.encode("utf-8")).hexdigest()[:16]
     columns = [c for c in spark.table(table).columns if c not in (WRITER_COL, BATCH_COL)]
     source = subscription.read_stream(spark)
-    time_col = "received_at" if "received_at" in source.columns else "publish_time"
-    deduped = source.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(["message_id"])
+    landed = LandedIds(subscription.checkpoint)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        write_unit(batch.select(*columns), table, writer, batch_id)
-
-    return (deduped.writeStream.foreachBatch(land)
+        new = landed.unseen(batch, batch_id).persist()
+        try:
+            write_unit(new.select(*columns), table, writer, batch_id)
+            landed.record(new, batch_id)
+        finally:
+            new.unpersist()
+
+    return (source.writeStream.foreachBatch(land)
             .option("checkpointLocation", subscription.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())

@@ -29,10 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from busflow.operators.router import delivered_rows, quarantined, route_outcomes
 from busflow.operators.routing import RouteSet
 from busflow.sources.sinks import MESSAGE_ID_COL, create_table, require_table, write_unit
-
-# Longest time after its first delivery that a redelivery can still arrive:
-# the bus's message retention.
-REDELIVERY_HORIZON = "7 days"
+from busflow.streaming.landed import LandedIds
 
 
 @dataclass(frozen=True)
@@ -61,17 +58,6 @@ def check_router(spark: SparkSession, routes: RouteSet, sinks: RouterSinks) -> N
         require_table(spark, sinks.quarantine)
 
 
-def dedupe_stream(deliveries: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message_id of a delivery stream, state kept for ``horizon``."""
-    if not deliveries.isStreaming:
-        from busflow.operators.deliveries import first_deliveries
-        return first_deliveries(deliveries, ("data", "publish_time")).drop("arrived_at")
-    time_col = "received_at" if "received_at" in deliveries.columns else "publish_time"
-    return (deliveries.withWatermark(time_col, horizon)
-            .dropDuplicatesWithinWatermark(["message_id"])
-            .select("message_id", "data", "publish_time"))
-
-
 def write_routes(batch: DataFrame, batch_id: int, routes: RouteSet, sinks: RouterSinks,
                  writer: str, fan_out: bool = False,
                  on_table_written: Callable[[int, str], None] | None = None) -> None:
@@ -100,25 +86,33 @@ def write_routes(batch: DataFrame, batch_id: int, routes: RouteSet, sinks: Route
 
 def start_router(deliveries: DataFrame, routes: RouteSet, sinks: RouterSinks, checkpoint: str,
                  fan_out: bool = False, trigger: dict | None = None,
-                 horizon: str = REDELIVERY_HORIZON, dedupe: bool = True,
+                 dedupe: bool = True,
                  on_table_written: Callable[[int, str], None] | None = None) -> StreamingQuery:
     """Start the router on a stream of deliveries (or messages).
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default drains
-    the available backlog and stops (``availableNow``). ``dedupe=False``
-    skips the delivery deduplication for topics whose ids are already unique.
+    the available backlog and stops (``availableNow``). A message is routed
+    once however late it or its redeliveries arrive; ``dedupe=False`` skips
+    that for topics whose ids are already unique.
     ``on_table_written(batch_id, tag)`` is called after each table write.
     """
     spark = deliveries.sparkSession
     check_router(spark, routes, sinks)
     writer = writer_id(checkpoint)
-    msgs = dedupe_stream(deliveries, horizon) if dedupe else \
-        deliveries.select("message_id", "data", "publish_time")
+    landed = LandedIds(checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        write_routes(batch, batch_id, routes, sinks, writer, fan_out, on_table_written)
-
-    return (msgs.writeStream.foreachBatch(run)
+        if not dedupe:
+            write_routes(batch, batch_id, routes, sinks, writer, fan_out, on_table_written)
+            return
+        new = landed.unseen(batch, batch_id).persist()
+        try:
+            write_routes(new, batch_id, routes, sinks, writer, fan_out, on_table_written)
+            landed.record(new, batch_id)
+        finally:
+            new.unpersist()
+
+    return (deliveries.select("message_id", "data", "publish_time").writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())

@@ -201,3 +201,32 @@ def test_word_count_quarantines_undecodable_bodies(spark):
     counts = [(r.word, r.n) for r in published_counts(spark, job.output).collect()]
     assert counts == [("a", 2)]
     assert [r.message_id for r in spark.read.parquet(job.quarantine_path).collect()] == ["bad"]
+
+
+def _message(spark, topic, message_id, time, text):
+    topic.publish(spark.createDataFrame([(message_id, text.encode(), None, None, time)], MESSAGE_SCHEMA))
+
+
+def test_an_out_of_order_message_in_an_open_window_counts(spark):
+    folder = run_dir(spark, "open-window")
+    topic = FileTopic(f"{folder}/in")
+    job = WordCountJob(FileTopic(f"{folder}/out"), f"{folder}/ckpt", FileTopic(f"{folder}/control"))
+    ensure_control(spark, job)
+    # Made-up messages: the second one is older than the first, but its window is still open.
+    for message_id, second, text in (("1", 10, "a"), ("2", 5, "a b"), ("2", 5, "a b"), ("3", 40, "")):
+        _message(spark, topic, message_id, dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=UTC), text)
+        for q in start_word_count(spark, job, topic):
+            q.awaitTermination()
+    assert {(r.word, r.n) for r in published_counts(spark, job.output).collect()} == {("a", 2), ("b", 1)}
+
+
+def test_a_very_old_message_lands_once(spark):
+    database, folder = scratch_database(spark, "old_message")
+    topic = FileTopic(f"{folder}/in")
+    sub = Subscription("s", topic, f"{folder}/sub")
+    create_table(spark, f"{database}.landed", T.StructType(list(MESSAGE_SCHEMA.fields)), f"{folder}/landed")
+    # Made-up messages: the second is a month older than the first, then both come again.
+    for message_id, month in (("1", 3), ("2", 2), ("1", 3), ("2", 2)):
+        _message(spark, topic, message_id, dt.datetime(2024, month, 1, tzinfo=UTC), "x")
+        start_drain(sub, f"{database}.landed").awaitTermination()
+    assert sorted(r.message_id for r in spark.table(f"{database}.landed").collect()) == ["1", "2"]
