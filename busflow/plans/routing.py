@@ -34,9 +34,7 @@ def _router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
                  keep=("message_id",), routes: RouteSet | None = None,
                  only_tags: list[str] | None = None) -> DataFrame:
     routes = (routes or route_set(spark, data_dir, set_name)).validate()
-    msgs = messages(spark, data_dir)
-    if since is not None:
-        msgs = msgs.where(F.col("publish_time") >= F.lit(since))
+    msgs = messages(spark, data_dir, since=since)
     union = routes.union_schema().names
     outcomes = route_outcomes(msgs, routes, fan_out=fan_out_mode, only_tags=only_tags)
     rows = delivered_rows(outcomes, keep=keep)

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from busflow.functions.text import decode_utf8, encode_utf8, format_count, word_count_of, words_of
 from busflow.functions.timefmt import hour_start, utc_day, window_start
 from busflow.operators.scan import attach_prefix, prefix_before
-from busflow.operators.sketches import frequent_items
 from busflow.operators.windows import sum_per_key
 from busflow.plans.common import messages
 
@@ -190,18 +189,17 @@ def emit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("window_start", "closed_at", "words")
 
 
-# Counters of the frequent-items summary: the estimate error is at most
-# words / (HEAVY_HITTER_CAPACITY + 1), under 0.05% of all words.
-HEAVY_HITTER_CAPACITY = 2000
+# Items that the frequent-items sketch tracks at once; more make its estimates closer.
+HEAVY_HITTER_CAPACITY = 10_000
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words of the topic, estimated in one pass with a
-    bounded-memory Misra–Gries summary (``operators.sketches``)."""
+    """The ``k`` most frequent words of the topic, estimated in one pass with
+    Spark's mergeable sketch of frequent items."""
     occ = word_occurrences(text_messages(spark, data_dir), keep=())
-    summary = frequent_items(occ, "word", HEAVY_HITTER_CAPACITY)
-    return (summary.orderBy(F.col("count").desc(), F.col("item")).limit(k)
-            .select(F.col("item").alias("word"), F.col("count").alias("n_estimate")))
+    return (occ.agg(F.expr(f"approx_top_k(word, {k}, {HEAVY_HITTER_CAPACITY})").alias("top"))
+            .select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias("word"), F.col("t.count").alias("n_estimate")))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -223,22 +223,12 @@ def test_word_count_laws(spark):
         assert diff == late.get(w, 0)
 
 
-def test_frequent_items_error_bound(spark):
-    import random
-
-    from busflow.operators.sketches import frequent_items
-    rnd = random.Random(5)
-    # A skewed stream: one item holds about a third, then a long tail.
-    items = ["hot" if rnd.random() < 0.33 else f"w{int(rnd.paretovariate(1.1))}" for _ in range(20000)]
-    df = spark.createDataFrame([(x,) for x in items], "w string").repartition(6)
-    capacity = 50
-    got = {r.item: r["count"] for r in frequent_items(df, "w", capacity).collect()}
-    exact = Counter(items)
-    bound = len(items) / (capacity + 1)
-    assert len(got) <= capacity
-    for item, n in exact.items():
-        est = got.get(item, 0)
-        assert n - bound <= est <= n
+def test_heavy_hitters_are_the_most_frequent_words(spark):
+    d = sf_dir("sf0.01")
+    exact = {r.word: r.n for r in words.word_frequencies(spark, d).collect()}
+    got = {r.word: r.n_estimate for r in words.heavy_hitter_words(spark, d).collect()}
+    assert sorted(got.values()) == sorted(exact.values())[-len(got):]
+    assert all(exact[w] == n for w, n in got.items())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
