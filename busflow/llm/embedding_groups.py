@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.llm.common import materialize, read_table
+from busflow.llm.common import read_table
 from busflow.llm.components import block_pairs, connected_components
-from busflow.session import ship_to_workers
+from busflow.session import materialize, ship_to_workers
 
 LEAST_COSINE = 0.9
 #: A pair at the threshold agrees on one random sign with probability 0.856, so

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busflow.llm.common import WORD, hash_ordered_prefix_sums, materialize, read_table
+from busflow.llm.common import WORD, hash_ordered_prefix_sums, read_table
+from busflow.session import materialize
 
 #: Weights given in turn to the sources in code-point order, null last.
 SOURCE_WEIGHTS = (5, 2, 1)

@@ -17,10 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busflow.llm.common import materialize, read_table
+from busflow.llm.common import read_table
 from busflow.llm.components import block_pairs, connected_components
 from busflow.llm.word_hashes import hashed_words, mix
-from busflow.session import ship_to_workers
+from busflow.session import materialize, ship_to_workers
 
 SHINGLE_WORDS = 5
 #: Links need 100 * intersection >= PERCENT * union.

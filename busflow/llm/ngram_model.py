@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busflow.llm.common import id_remainder, materialize, read_table
+from busflow.llm.common import id_remainder, read_table
 from busflow.llm.word_hashes import hashed_words
-from busflow.session import run_dir, ship_to_workers
+from busflow.session import materialize, run_dir, ship_to_workers
 
 #: Words and word pairs that make up at least this share of all training tokens
 #: are known to every task. There can be no more than 1/share of them, whatever

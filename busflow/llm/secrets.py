@@ -93,9 +93,9 @@ def find_secrets(df: DataFrame, doc_id: Column, text: Column) -> DataFrame:
 
     ``kind`` indexes FORMS; one more means a string that looks random and
     overlaps no known form. Offsets count code points, ends are exclusive.
-    A row without secrets (also of null or empty text) gives one row with null
-    ``kind``, so every input row stays visible; ``row_id`` tells repeated rows
-    apart.
+    Every input row is seen at least once, with a null ``kind`` if it has no
+    secret (as for null and empty texts) and for matches that were dropped;
+    ``row_id`` tells repeated rows apart.
 
     A string is dismissed as ordinary by Benjamini-Hochberg over the strings
     of its document, each p-value divided by the string's length relative to
