@@ -25,7 +25,10 @@ from busflow.operators.routing import (
     validate_route_specs as validate_specs,
 )
 from busflow.plans.common import messages, route_set
+from busflow.session import scratch_database
 from busflow.sources.tables import load_table
+from busflow.sources.topics import LandedTopic
+from busflow.streaming.router import create_router_tables, router_tables_union, start_router
 
 MAIN = "main"
 
@@ -43,19 +46,32 @@ def _router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
     return rows.select("tag", *keep, *union)
 
 
+def _run_router(spark: SparkSession, data_dir: str, set_name: str = MAIN, fan_out: bool = False) -> DataFrame:
+    """Drain the landed topic with the streaming router into fresh tables; returns what they hold.
+
+    Messages that can't be delivered land in the quarantine table beside them.
+    """
+    routes = route_set(spark, data_dir, set_name).validate()
+    database, folder = scratch_database(spark, "event_router")
+    sinks = create_router_tables(spark, routes, f"{folder}/tables", database=database)
+    start_router(LandedTopic(data_dir, "bus_messages").read_stream(spark), routes, sinks, f"{folder}/checkpoint",
+                 fan_out=fan_out).awaitTermination()
+    return router_tables_union(spark, routes, sinks)
+
+
 def event_router(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of route set 'main', first matching route wins."""
-    return _router_rows(spark, data_dir)
+    """Route set 'main' into one table per tag, first matching route wins; all rows of the tables."""
+    return _run_router(spark, data_dir)
 
 
 def event_router_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of route set 'main', one per matching route."""
-    return _router_rows(spark, data_dir, fan_out_mode=True)
+    """Route set 'main' into one table per tag, one row per matching route; all rows of the tables."""
+    return _run_router(spark, data_dir, fan_out=True)
 
 
 def event_router_single_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The router as it ships: route set 'single' (cart checkouts only)."""
-    return _router_rows(spark, data_dir, set_name="single").drop("tag")
+    """The router as it ships: route set 'single' (cart checkouts only) into its table."""
+    return _run_router(spark, data_dir, set_name="single").drop("tag")
 
 
 BACKFILL_FROM = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
