@@ -18,8 +18,10 @@ Rules:
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -234,6 +236,32 @@ def conform_matches(matched: DataFrame, routes: RouteSet) -> DataFrame:
     success) and ``conformed``: one struct per match with ``tag`` and the
     route set's union fields (NULL outside the route's own fields).
 
+    A payload is parsed once for all its routes. Only where routes that share
+    an event name rewrite the payload first is it parsed for each of them.
+    """
+    names = Counter(r.event_name for r in routes.routes)
+    turns = max((n for name, n in names.items()
+                 if any(r.preprocess for r in routes.routes if r.event_name == name)), default=1)
+    if turns == 1:
+        return _conform(matched, routes)
+    turns = max(names.values())
+    out = matched.withColumn("_all", F.col("matches"))
+    for k in range(turns):
+        out = (_conform(out.withColumn("matches", F.slice("_all", k + 1, 1)), routes)
+               .withColumnsRenamed({"conform_error": f"_error_{k}", "error_tag": f"_tag_{k}", "conformed": f"_rows_{k}"}))
+    failed = [(F.col(f"_error_{k}").isNotNull(), k) for k in range(turns)]
+    error_tag = reduce(lambda expr, turn: expr.when(turn[0], F.col(f"_tag_{turn[1]}")), failed[1:],
+                       F.when(failed[0][0], F.col("_tag_0")))
+    error = F.coalesce(*[f"_error_{k}" for k in range(turns)])
+    return (out.withColumn("matches", F.col("_all")).withColumn("conform_error", error)
+            .withColumn("error_tag", error_tag)
+            .withColumn("conformed", F.when(error.isNull(), F.concat(*[f"_rows_{k}" for k in range(turns)])))
+            .drop("_all", *[f"_{part}_{k}" for part in ("error", "tag", "rows") for k in range(turns)]))
+
+
+def _conform(matched: DataFrame, routes: RouteSet) -> DataFrame:
+    """``conform_matches`` with the payload as the first match wants it.
+
     Three paths, chosen per row: a missing or non-string payload fails at
     once; a flat payload of simple scalars is converted by JVM expressions;
     only the rest goes through the Python literal parser (which receives
@@ -243,11 +271,12 @@ def conform_matches(matched: DataFrame, routes: RouteSet) -> DataFrame:
     schemas = {i: r.field_types() for i, r in enumerate(routes.routes)}
     tags = F.array(*[F.lit(r.tag) for r in routes.routes])
     keys = F.transform(F.col("matches"), lambda x: x["route_key"])
+    first_key = F.get(keys, F.lit(0))
     state = F.col("payload_state")
     state_error = (F.when(state == "missing", F.lit("no_payload"))
                    .when(state == "not_string", F.lit("payload_not_string")))
 
-    out = matched.withColumn("_payload", _preprocessed_payload(routes, keys[0]))
+    out = matched.withColumn("_payload", _preprocessed_payload(routes, first_key))
     lists, dicts = native_shapes(union)
     out = out.withColumn("_flat", F.coalesce((state == "string") & is_flat(F.col("_payload"), lists, dicts),
                                              F.lit(False)))
@@ -278,7 +307,7 @@ def conform_matches(matched: DataFrame, routes: RouteSet) -> DataFrame:
     error = (F.when(state_error.isNotNull(), state_error)
              .when(F.col("_flat"), flat_failure["e"])
              .otherwise(F.col("_conf.error")))
-    error_key = (F.when(state_error.isNotNull(), keys[0])
+    error_key = (F.when(state_error.isNotNull(), first_key)
                  .when(F.col("_flat"), flat_failure["k"])
                  .otherwise(F.col("_conf.error_key")))
     rows = F.when(F.col("_flat"), flat_rows).otherwise(python_rows)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from busflow.operators.router import delivered_rows, quarantined, route_outcomes
+from busflow.operators.routing import routes_from_specs
 from busflow.plans import routing
 from tests import brute_router as brute
 from tests.conftest import _norm, sf_dir
@@ -255,3 +258,25 @@ def test_payload_fast_path_coverage(spark, folder):
         if r.python:
             got[(r.tag, r.hour_start, False)] += r.python
     assert got == want
+
+
+def test_each_route_rewrites_its_own_payload(spark):
+    def renamed(new):
+        return lambda payload: F.replace(payload, F.lit("'x'"), F.lit(f"'{new}'"))
+
+    routes = routes_from_specs([
+        {"event_name": "sale", "tag": "a", "table": "a", "fields": [("left", "string", True)], "preprocess": renamed("left")},
+        {"event_name": "sale", "tag": "b", "table": "b", "fields": [("right", "string", True)], "preprocess": renamed("right")},
+        {"event_name": "visit", "tag": "c", "table": "c", "fields": [("x", "string", True)]}])
+    # Made-up messages: a flat payload, one only Python can read, one without a hook, one that fails.
+    bodies = [("1", "sale", "{'x': 'one'}"), ("2", "sale", "{'x': 't' 'wo'}"), ("3", "visit", "{'x': 'three'}"),
+              ("4", "sale", "{'y': 'four'}")]
+    messages = spark.createDataFrame([(i, json.dumps({"event_name": n, "payload": p}).encode(), None) for i, n, p in bodies],
+                                     "message_id string, data binary, publish_time timestamp")
+    outcomes = route_outcomes(messages, routes, fan_out=True)
+    rows = {(r.tag, r.message_id, r.left, r.right, r.x) for r in delivered_rows(outcomes).collect()}
+    assert rows == {("a", "1", "one", None, None), ("b", "1", None, "one", None), ("a", "2", "two", None, None),
+                    ("b", "2", None, "two", None), ("c", "3", None, None, "three")}
+    assert [(r.message_id, r.error, r.tag) for r in quarantined(outcomes).collect()] == [("4", "unknown_field", "a")]
+    first = {(r.tag, r.message_id) for r in delivered_rows(route_outcomes(messages, routes)).collect()}
+    assert first == {("a", "1"), ("a", "2"), ("c", "3")}
