@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busflow.functions.literals import payload_fields_of
 from busflow.functions.render import envelope_body, render_payload, timestamp_text
 from busflow.operators.router import delivered_rows, route_outcomes
 from busflow.plans.common import route_set
@@ -13,8 +16,10 @@ from busflow.plans.delivery import DRAIN_CUTS
 from busflow.session import run_dir, scratch_database
 from busflow.sources.sinks import BATCH_COL, create_table, read_rows
 from busflow.sources.tables import DELIVERY_SCHEMA, load_table
-from busflow.sources.topics import FileTopic
+from busflow.sources.topics import FileTopic, as_messages
 from busflow.streaming.drain import DrainJob, create_ack_log, drain
+from busflow.streaming.landed import LandedIds
+from busflow.streaming.wordcount import count_backlog, published_counts
 
 OUTBOX_FIELDS = ("store", "qty", "at", "note")
 
@@ -33,23 +38,69 @@ def envelopes_of(rows: DataFrame, payload, name_col: str = "event_name") -> Data
             .withColumn("body", envelope_body(F.col(name_col), F.col("payload"))))
 
 
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One envelope per outbox row with an event name: id, name, payload, body."""
-    outbox = load_table(spark, data_dir, "outbox_rows")
-    return envelopes_of(outbox, outbox_payload()).select("outbox_id", "event_name", "payload", "body")
-
-
-def unpublishable_outbox_rows(outbox: DataFrame) -> DataFrame:
-    """Outbox rows the publisher quarantines (no event name)."""
-    return outbox.where(F.col("event_name").isNull()).withColumn("error", F.lit("no_event_name"))
-
+def publish_outbox(outbox: DataFrame, topic: FileTopic, fields: tuple[str, ...] = OUTBOX_FIELDS,
+                   quarantine: str | None = None) -> None:
+    """Publish outbox rows to a topic; the outbox id becomes the message id.
 
-def publish_outbox(outbox: DataFrame, topic: FileTopic, fields: tuple[str, ...] = OUTBOX_FIELDS) -> None:
-    """Publish outbox rows to a topic; the outbox id becomes the message id."""
+    Rows without an event name can't be published; with ``quarantine`` they are added to that folder.
+    """
     env = envelopes_of(outbox, outbox_payload(fields))
     topic.publish(env.select(F.col("outbox_id").cast("string").alias("message_id"),
                              F.col("body").alias("data"),
                              F.col("created_at").alias("publish_time")))
+    if quarantine:
+        (outbox.where(F.col("event_name").isNull()).withColumn("error", F.lit("no_event_name"))
+         .write.mode("append").parquet(quarantine))
+
+
+def relay_outbox(outbox: DataFrame, folder: str, run: int, after_publish: Callable[[], None] | None = None) -> None:
+    """Publish the rows of a growing outbox that no earlier run has published, each exactly once.
+
+    A run writes its messages to a part of the topic ``folder/topic`` that is its own, and then notes
+    their ids. A run that failed is repeated under the same number and replaces what it wrote before.
+    Rows without an event name are quarantined in ``folder/quarantine`` the same way.
+    ``after_publish`` is called between publishing and noting.
+    """
+    done = LandedIds(f"{folder}/relay")
+    new = done.unseen(outbox.withColumn("message_id", F.col("outbox_id").cast("string"))
+                      .withColumn("publish_time", F.col("created_at")), run).persist()
+    try:
+        env = envelopes_of(new, outbox_payload())
+        (as_messages(env.select("message_id", F.col("body").alias("data"), "publish_time"))
+         .write.mode("overwrite").parquet(f"{folder}/topic/run={run}"))
+        (new.where(F.col("event_name").isNull()).select(*outbox.columns, F.lit("no_event_name").alias("error"))
+         .write.mode("overwrite").parquet(f"{folder}/quarantine/run={run}"))
+        if after_publish:
+            after_publish()
+        done.record(new, run)
+    finally:
+        new.unpersist()
+
+
+def published_envelopes(published: DataFrame) -> DataFrame:
+    """Messages of an outbox topic with ``outbox_id``, ``event_name`` and ``payload`` read from the body."""
+    return (published.withColumn("envelope", F.from_json(F.decode("data", "UTF-8"), "event_name string, payload string"))
+            .select("*", F.col("message_id").cast("long").alias("outbox_id"), "envelope.*").drop("envelope"))
+
+
+def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox to a fresh topic; its messages read back as id, name, payload and body."""
+    folder = run_dir(spark, "publish-events")
+    topic = FileTopic(f"{folder}/topic")
+    publish_outbox(load_table(spark, data_dir, "outbox_rows"), topic, quarantine=f"{folder}/quarantine")
+    return published_envelopes(topic.read(spark)).select("outbox_id", "event_name", "payload",
+                                                         F.col("data").alias("body"))
+
+
+def published_notes_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the words of the notes inside published envelopes, straight from the stream of envelopes."""
+    folder = run_dir(spark, "notes-word-count")
+    topic = FileTopic(f"{folder}/topic")
+    publish_outbox(load_table(spark, data_dir, "outbox_rows"), topic, quarantine=f"{folder}/unpublished")
+    fields = published_envelopes(topic.read_stream(spark)).withColumn("fields", payload_fields_of(F.col("payload"))["fields"])
+    note = F.get(F.filter("fields", lambda f: (f["field"] == "note") & (f["kind"] == "str")), F.lit(0))["value"]
+    notes = fields.select("message_id", F.encode(F.coalesce(note, F.lit("")), "UTF-8").alias("data"), "publish_time")
+    return published_counts(spark, count_backlog(spark, notes, folder).output)
 
 
 def publish_then_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +148,13 @@ def incremental_drain(spark: SparkSession, data_dir: str, subscription: str = "r
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+PUBLISHED_NOTES_WORD_COUNT_SQL = """
+SELECT make_timestamp(epoch_us(created_at) // 15000000 * 15000000) AS window_start, word, count(*) AS n
+FROM (SELECT created_at, unnest(regexp_extract_all(note, '[A-Za-z0-9_'']+')) AS word
+      FROM outbox_rows WHERE event_name IS NOT NULL)
+GROUP BY 1, 2
+"""
+
 DRAIN_SUBSCRIPTION_SQL = """
 WITH first AS (SELECT * FROM bus_messages
                QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY received_at) = 1)

@@ -22,6 +22,10 @@ from busflow.functions.timefmt import hour_start, utc_day, window_start
 from busflow.operators.scan import attach_prefix, prefix_before
 from busflow.operators.windows import sum_per_key
 from busflow.plans.common import messages
+from busflow.session import run_dir
+from busflow.sources.tables import load_table
+from busflow.sources.topics import FileTopic, LandedTopic
+from busflow.streaming.wordcount import as_count_messages, count_backlog, published_counts
 
 WINDOW_SECONDS = 15
 WINDOW_MICROS = WINDOW_SECONDS * 1_000_000
@@ -49,13 +53,23 @@ def window_counts(msgs: DataFrame) -> DataFrame:
 
 
 def windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences per 15-second window and word, once every window has closed."""
-    return window_counts(text_messages(spark, data_dir))
+    """Count the landed text topic with the streaming job; the ``word: n`` messages it published, read back."""
+    job = count_backlog(spark, LandedTopic(data_dir, "text_messages", text_only=True), run_dir(spark, "word-count"))
+    return published_counts(spark, job.output)
+
+
+def word_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the partners' text topic; the messages that the job set aside because they are not UTF-8."""
+    job = count_backlog(spark, LandedTopic(data_dir, "partner_messages", text_only=True),
+                        run_dir(spark, "partner-word-count"))
+    bad = spark.read.schema("message_id string, data binary, publish_time timestamp").parquet(job.quarantine_path)
+    return bad.select("message_id", "publish_time",
+                      window_start(F.col("publish_time"), WINDOW_SECONDS).alias("window_start"), "data")
 
 
 def format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ``word: n`` bodies of the windowed word count."""
-    counts = windowed_word_count(spark, data_dir)
+    counts = window_counts(text_messages(spark, data_dir))
     return counts.select("window_start", "word", encode_utf8(format_count(F.col("word"), F.col("n"))).alias("body"))
 
 
@@ -80,14 +94,14 @@ def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 3) -> Data
     The window partition holds one row per distinct word of a 15-second
     window, bounded by the vocabulary rather than by the data volume.
     """
-    counts = windowed_word_count(spark, data_dir)
+    counts = window_counts(text_messages(spark, data_dir))
     w = Window.partitionBy("window_start").orderBy(F.col("n").desc())
     return counts.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def distinct_words_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct and total words per window."""
-    counts = windowed_word_count(spark, data_dir)
+    counts = window_counts(text_messages(spark, data_dir))
     return counts.groupBy("window_start").agg(F.count(F.lit(1)).alias("distinct_words"),
                                               F.sum("n").cast("long").alias("words"))
 
@@ -165,9 +179,24 @@ def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def windowed_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word count a zero-lateness live stream publishes."""
+    """The word count a zero-lateness live stream publishes, as messages of a fresh topic read back."""
     on_time = with_late_flag(text_messages(spark, data_dir)).where(~F.col("late"))
-    return window_counts(on_time)
+    topic = FileTopic(run_dir(spark, "live-word-count"))
+    topic.publish(as_count_messages(window_counts(on_time)))
+    return published_counts(spark, topic)
+
+
+def late_deliveries_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries per attempt number, how many came after their window had closed, and how many of
+    those were their message's first: slow producers lose messages, redelivery storms don't."""
+    deliveries = (load_table(spark, data_dir, "text_messages")
+                  .select("message_id", "publish_time", F.col("received_at").alias("arrived_at"), "delivery_attempt",
+                          window_start(F.col("publish_time"), WINDOW_SECONDS).alias("window_start"))
+                  .dropDuplicates(["message_id", "arrived_at"]))
+    first = F.col("arrived_at") == F.min("arrived_at").over(Window.partitionBy("message_id"))
+    return (with_late_flag(deliveries.withColumn("first", first)).groupBy("delivery_attempt")
+            .agg(F.count("*").alias("deliveries"), F.count_if("late").alias("late_deliveries"),
+                 F.count_if(F.col("late") & F.col("first")).alias("lost_messages")))
 
 
 def late_messages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +314,25 @@ SELECT message_id, make_timestamp(epoch_us(publish_time)) AS publish_time,
 FROM judged WHERE late
 """
 
+LATE_DELIVERIES_BY_ATTEMPT_SQL = """
+WITH deliveries AS (SELECT DISTINCT message_id, received_at, publish_time, delivery_attempt FROM text_messages),
+judged AS (
+    SELECT delivery_attempt, received_at = min(received_at) OVER (PARTITION BY message_id) AS first,
+           coalesce(epoch_us(publish_time) // 15000000 * 15000000 + 15000000 <= epoch_us(max(publish_time) OVER (
+               ORDER BY received_at RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)),
+               false) AS late
+    FROM deliveries)
+SELECT delivery_attempt, count(*) AS deliveries, count(*) FILTER (late) AS late_deliveries,
+       count(*) FILTER (late AND first) AS lost_messages
+FROM judged GROUP BY 1
+"""
+
+WORD_COUNT_QUARANTINE_SQL = """
+SELECT message_id, make_timestamp(epoch_us(any_value(publish_time))) AS publish_time,
+       make_timestamp(epoch_us(any_value(publish_time)) // 15000000 * 15000000) AS window_start, any_value(data) AS data
+FROM partner_messages WHERE try(decode(data)) IS NULL GROUP BY message_id
+"""
+
 WINDOWED_WORD_COUNT_LIVE_SQL = f"""
 WITH {_LATE},
 live AS (SELECT window_start, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS word

@@ -28,6 +28,9 @@ CASES = [
     (delivery.incremental_drain_plan, publishing.INCREMENTAL_DRAIN_SQL),
     (routing.validate_route_specs, routing.VALIDATE_ROUTE_SPECS_SQL),
     (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
+    (words.word_count_quarantine, words.WORD_COUNT_QUARANTINE_SQL),
+    (words.late_deliveries_by_attempt, words.LATE_DELIVERIES_BY_ATTEMPT_SQL),
+    (publishing.published_notes_word_count, publishing.PUBLISHED_NOTES_WORD_COUNT_SQL),
     (words.format_counts, words.FORMAT_COUNTS_SQL),
     (words.extract_words, words.EXTRACT_WORDS_SQL),
     (words.word_frequencies, words.WORD_FREQUENCIES_SQL),
