@@ -15,11 +15,15 @@ FORMS = (
 )
 #: Strings to test for randomness.
 CANDIDATES = ("random", r"[A-Za-z0-9+/_=-]{24,}", 0, 24)
-HEX_ALPHABET = "0123456789abcdef"
-BASE64_ALPHABET = "0123456789+/-_=ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
-#: Classes tested for uniformity: what lies outside each, and how many letters of the alphabet lie inside.
-HEX_CLASSES = (("[^0-4]", 5), ("[^5-9]", 5), ("[^a-f]", 6))
-BASE64_CLASSES = (("[^0-9+/_=-]", 15), ("[^A-Z]", 26), ("[^a-z]", 26))
+#: Encodings told by their characters: pattern, alphabet, and the classes tested for uniformity, each as
+#: what lies outside it and how many letters of the alphabet lie inside. The first that fits counts.
+#: Letters alone are not taken for base 32: that a random string of 24 has no digit is a matter of 0.7%.
+#: Its vowels are a class because ordinary words have more of them.
+HEX = (r"^(?:[0-9A-F]+|[0-9a-f]+)$", "0123456789ABCDEF", (("[^0-4]", 5), ("[^5-9]", 5), ("[^A-F]", 6)))
+BASE32 = (r"^(?=.*[2-7])(?:[A-Z2-7]+|[a-z2-7]+)={0,6}$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+          (("[^AEIOU]", 5), ("[^B-DF-HJ-NP-TV-Z]", 21), ("[^2-7]", 6)))
+BASE64 = ("", "0123456789+/-_=ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+          (("[^0-9+/_=-]", 15), ("[^A-Z]", 26), ("[^a-z]", 26)))
 #: Share of truly random strings tolerated among those dismissed as ordinary.
 FALSE_DISMISSALS = 0.05
 
@@ -64,28 +68,34 @@ def _moments(text: Column, alphabet: str) -> Column:
 def with_random_p_value(strings: DataFrame) -> DataFrame:
     """Add ``p``: how well ``text`` agrees with uniform independent draws from its alphabet.
 
-    The alphabet is hexadecimal if all characters fit it, base 64 otherwise. A
-    chi-squared test compares classes of characters with their share of the
-    alphabet. A runs test about the middle of the alphabet and the serial
-    correlation of neighbours give two normal scores, whose squares add to a
-    second chi-squared value. Both have two degrees of freedom, where the
-    p-value is exp(-x/2). The smaller one counts, doubled for the two looks.
+    The alphabet is hexadecimal or base 32, in either case and without padding,
+    if all characters fit it, and base 64 otherwise. A chi-squared test compares
+    classes of characters with their share of the alphabet. A runs test about
+    the middle of the alphabet and the serial correlation of neighbours give two
+    normal scores, whose squares add to a second chi-squared value. Both have
+    two degrees of freedom, where the p-value is exp(-x/2). The smaller one
+    counts, doubled for the two looks.
     """
-    text, n, m = F.col("text"), F.length("text"), F.col("moments")
-    is_hex = text.rlike("^[0-9a-f]+$")
+    text, coded, n, m = F.col("text"), F.col("coded"), F.length("coded"), F.col("moments")
+    is_hex, is_base32 = (text.rlike(pattern) for pattern, *_ in (HEX, BASE32))
+
+    def by_encoding(measure, item: int) -> Column:
+        return (F.when(F.col("encoding") == 0, measure(coded, HEX[item]))
+                .when(F.col("encoding") == 1, measure(coded, BASE32[item])).otherwise(measure(coded, BASE64[item])))
+
     mean = m["sum"] / n
     spread = m["squares"] - n * mean * mean
     shared = m["products"] - mean * (2 * m["sum"] - m["first"] - m["last"]) + (n - 1) * mean * mean
     return (strings
-            .withColumn("moments", F.when(is_hex, _moments(text, HEX_ALPHABET))
-                        .otherwise(_moments(text, BASE64_ALPHABET)))
-            .withColumn("uniform", F.when(is_hex, _disagreement(text, HEX_CLASSES))
-                        .otherwise(_disagreement(text, BASE64_CLASSES)))
+            .withColumn("encoding", F.when(is_hex, 0).when(is_base32, 1).otherwise(2))
+            .withColumn("coded", F.when(F.col("encoding") < 2, F.upper(F.rtrim(text, F.lit("=")))).otherwise(text))
+            .withColumn("moments", by_encoding(_moments, 1))
+            .withColumn("uniform", by_encoding(_disagreement, 2))
             .withColumn("runs", (m["changes"] - (n - 1) / 2) / F.sqrt((n - 1) / 4))
             .withColumn("serial", F.when(spread > 0, shared / spread * F.sqrt(n)).otherwise(F.sqrt(n)))
             .withColumn("p", F.least(F.lit(1.0), 2 * F.exp(-F.greatest(
                 "uniform", F.col("runs") * F.col("runs") + F.col("serial") * F.col("serial")) / 2)))
-            .drop("moments", "uniform", "runs", "serial"))
+            .drop("encoding", "coded", "moments", "uniform", "runs", "serial"))
 
 
 def find_secrets(df: DataFrame, doc_id: Column, text: Column) -> DataFrame:
