@@ -65,18 +65,20 @@ class LanguageModel:
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn dictionaries from ``text`` and non-null ``lang`` of ``docs``.
 
-    At most about EXCERPTS excerpts of EXCERPT_CHARS characters are taken per
-    language, spread over all its documents by a hash of the text.
+    An excerpt is the first EXCERPT_CHARS characters of a text. About EXCERPTS
+    distinct ones are taken per language, or all if there are no more, spread by
+    a hash. Copies don't count, so they can't crowd out the rest of a language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
-    totals = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    excerpts = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+                .select("lang", F.lower(F.substring("text", 1, EXCERPT_CHARS)).alias("text")))
+    place = F.xxhash64("text")
+    totals = {r["lang"]: r["n"] for r in excerpts.groupBy("lang").agg(F.count_distinct(place).alias("n")).collect()}
     if not totals:
         return LanguageModel({})
     rates = F.create_map(*(F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, EXCERPTS / n))))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    place = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
     samples: dict[str, list[str]] = {}
-    for row in (labelled.where(place < F.element_at(rates, F.col("lang")))
-                .select("lang", F.lower(F.substring("text", 1, EXCERPT_CHARS)).alias("text")).distinct()
+    for row in (excerpts.where(place < F.element_at(rates, F.col("lang"))).distinct()
                 .orderBy("lang", "text").toLocalIterator()):
         texts = samples.setdefault(row["lang"], [])
         if len(texts) < 2 * EXCERPTS:
