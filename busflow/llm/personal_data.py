@@ -88,7 +88,7 @@ class Graph:
             latest: dict[str, int] = {}
             previous = None
             for m in _CANDIDATE.finditer(text):
-                word, node = m[0][:200], len(self.words)
+                word, node = m[0], len(self.words)
                 shape, digits = _shape(word), sum(map(str.isdigit, word))
                 features.append([_hash(f) for f in (f"shape {shape}", f"digits {digits}", f"first {shape[:2]}",
                                                     f"kinds {''.join(sorted(set(shape)))}", f"dots {word.count('.')}")])
