@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,38 @@ from busflow.llm.components import block_pairs, connected_components
 from busflow.session import materialize, ship_to_workers
 
 LEAST_COSINE = 0.9
-#: A pair at the threshold agrees on one random sign with probability 0.856, so
-#: on all of a table's with 0.21, and in at least one table with 0.995.
-TABLES = 22
-BITS = 10
+#: Chance that a pair at the threshold agrees on one random sign, and that it meets in at least one table.
+AGREE, RECALL = 1 - math.acos(LEAST_COSINE) / math.pi, 0.995
+#: Vectors that one bucket of a table holds on average, at most; more vectors get more bits and more tables.
+BUCKET = 500
 #: Vectors compared with each other in one task, at most twice as many.
 BLOCK = 2_000
 
 
-def sign_codes(vectors: np.ndarray) -> np.ndarray:
+def hash_layout(vectors: int) -> tuple[int, int]:
+    """Tables and bits for so many vectors: buckets stay small, and the recall at the threshold stays the same."""
+    bits = max(10, math.ceil(math.log2(max(1, vectors) / BUCKET)))
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - AGREE ** bits)), bits
+
+
+def sign_codes(vectors: np.ndarray, tables: int, bits: int) -> np.ndarray:
     """For each vector and table, the signs of its products with the table's random hyperplanes."""
-    planes = np.random.default_rng(3).normal(size=(vectors.shape[1], TABLES * BITS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), TABLES, BITS)
-    return (signs << np.arange(BITS)).sum(2).astype(np.int16)
+    planes = np.random.default_rng(3).normal(size=(vectors.shape[1], tables * bits))
+    signs = (vectors @ planes > 0).reshape(len(vectors), tables, bits)
+    return (signs << np.arange(bits)).sum(2).astype(np.int32)
+
+
+def join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Merge the groups that the links ``a[i], b[i]`` connect; each group is named by its first member."""
+    while True:
+        a, b = root[a], root[b]
+        open_links = a != b
+        if not open_links.any():
+            return root
+        a, b = a[open_links], b[open_links]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
 
 
 def _vectors(column: pa.Array) -> np.ndarray:
@@ -36,26 +56,29 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = np.array([len(v) for v in batch.column(2)], np.int64)
-        for length in np.unique(lengths):
-            part = batch.filter(pa.array(lengths == length))
-            codes = sign_codes(_vectors(part.column(2)))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(codes), pa.list_(pa.int16()))],
-                                             ["first_id", "copies", "embedding", "codes"])
+def _encoder(tables: int, bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.array([len(v) for v in batch.column(2)], np.int64)
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                codes = sign_codes(_vectors(part.column(2)), tables, bits)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(codes), pa.list_(pa.int32()))],
+                                                 ["first_id", "copies", "embedding", "codes"])
+    return encode
 
 
 def _link(key: tuple, group: pa.Table) -> pa.Table:
-    """Links of one pair of blocks in one table, summed up for each vector.
+    """Links of one pair of blocks in one table: their number for each vector, and the groups that they form.
 
-    A pair that meets in several tables counts in the first one only.
+    A pair that meets in several tables counts in the first one only. The
+    groups are connected components, so chains of links stay together.
     """
     table, left, right = (key[k].as_py() for k in (0, 3, 4))
     ids, copies, blocks = (group[c].to_numpy() for c in ("first_id", "copies", "block"))
-    vectors, codes = _vectors(group["embedding"].combine_chunks()), np.array(group["codes"].to_pylist(), np.int16)
+    vectors, codes = _vectors(group["embedding"].combine_chunks()), np.array(group["codes"].to_pylist(), np.int32)
     rows, columns = np.flatnonzero(blocks == left), np.flatnonzero(blocks == right)
-    links, least = np.zeros(len(ids), np.int64), ids.copy()
+    links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for at in range(0, len(rows), 200):
         a, b = np.nonzero(vectors[rows[at:at + 200]] @ vectors[columns].T >= LEAST_COSINE)
         a, b = rows[at:at + 200][a], columns[b]
@@ -63,10 +86,9 @@ def _link(key: tuple, group: pa.Table) -> pa.Table:
         a, b = a[new], b[new]
         np.add.at(links, a, copies[b])
         np.add.at(links, b, copies[a])
-        np.minimum.at(least, a, ids[b])
-        np.minimum.at(least, b, ids[a])
+        root = join_roots(root, a, b)
     found = links > 0
-    return pa.table({"first_id": ids[found], "links": links[found], "least": least[found]})
+    return pa.table({"first_id": ids[found], "links": links[found], "root": ids[root[found]]})
 
 
 def group_embeddings(df: DataFrame) -> DataFrame:
@@ -86,14 +108,16 @@ def group_embeddings(df: DataFrame) -> DataFrame:
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")).select("first_id", "copies", "embedding"),
         "distinct-vectors")
     kind = df.schema["embedding"].dataType.simpleString()
-    members = (distinct.mapInArrow(_encode, f"first_id long, copies long, embedding {kind}, codes array<smallint>")
+    members = (distinct.mapInArrow(_encoder(*hash_layout(distinct.count())),
+                                  f"first_id long, copies long, embedding {kind}, codes array<int>")
                .select("*", F.posexplode("codes").alias("table", "code"), F.size("embedding").alias("length")))
     found = materialize(
         block_pairs(members, ["table", "code", "length"], "first_id", BLOCK)
+        .repartition("table", "code", "length", "left", "right")
         .groupBy("table", "code", "length", "left", "right")
-        .applyInArrow(_link, "first_id long, links long, least long"), "vector-links")
+        .applyInArrow(_link, "first_id long, links long, root long"), "vector-links")
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select(F.col("first_id").alias("a"), F.col("least").alias("b")))
+    groups = connected_components(found.select(F.col("first_id").alias("a"), F.col("root").alias("b")))
     classes = (distinct.join(links, "first_id", "left")
                .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
                .select("embedding", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),

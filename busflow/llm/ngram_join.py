@@ -171,6 +171,7 @@ def join_similar(df: DataFrame) -> DataFrame:
                .select("component", "set", F.col("first_id").alias("doc_id")))
     texts = df.select("doc_id", "text").join(members, "doc_id")
     links = (block_pairs(texts, ["component"], "set", BLOCK).select("component", "left", "right", "text")
+             .repartition("component", "left", "right")  # else all of a cluster stays where its texts were joined
              .groupBy("component", "left", "right").applyInArrow(_link, "a long, b long"))
     groups = connected_components(links).withColumnRenamed("node", "set")
 
