@@ -24,19 +24,22 @@ from busflow.sources.tables import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TEXT_DELIVER
 STREAM_SINK_LOG = "_spark_metadata"
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def _status(spark: SparkSession, path: str):
+    """Hadoop's file status of ``path``, or None; works for every store that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    return _status(spark, path) is not None
 
 
 def _fs_has_data_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not _fs_exists(spark, path):
         return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
 
 
@@ -120,13 +123,22 @@ class LandedTopic:
         return spark.read.schema(self.schema).parquet(f"{self.data_dir.rstrip('/')}/{self.table}.parquet")
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
-        # A streaming file source needs a folder; select the table's file by name.
-        reader = (spark.readStream.schema(self.schema)
-                  .option("pathGlobFilter", f"{self.table}.parquet")
-                  .option("recursiveFileLookup", "false"))
+        """The table as a stream: a folder's part files, or the one file of that name.
+
+        A streaming file source needs a folder, so a table in one file is picked
+        from its parent by name. A missing table is refused: the stream would end
+        without a row and without an error.
+        """
+        path = f"{self.data_dir.rstrip('/')}/{self.table}.parquet"
+        status = _status(spark, path)
+        if status is None:
+            raise FileNotFoundError(f"there is no table to read at {path}")
+        reader = spark.readStream.schema(self.schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.data_dir)
+        if status.isDirectory():
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", f"{self.table}.parquet").parquet(self.data_dir)
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from busflow.operators.routing import routes_from_specs
 from busflow.plans.routing import event_router
+from busflow.plans.words import windowed_word_count
 from busflow.session import run_dir, scratch_database
 from busflow.sources.sinks import create_table, read_rows
-from busflow.sources.tables import MESSAGE_SCHEMA
+from busflow.sources.tables import MESSAGE_SCHEMA, load_table
 from busflow.sources.topics import FileTopic, LandedTopic, Subscription
 from busflow.streaming.drain import start_drain
 from busflow.streaming.router import (
@@ -76,6 +77,18 @@ def test_word_count_needs_exactly_one_input(spark):
         start_word_count(spark, job)
 
 
+def test_tables_of_one_file_and_of_several_stream_the_same_rows(spark):
+    folder = run_dir(spark, "test-folder-tables")
+    for name in ("bus_messages", "text_messages"):
+        load_table(spark, sf_dir("sf0.001"), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    load_table(spark, sf_dir("sf0.001"), "route_specs").write.parquet(f"{folder}/route_specs.parquet")
+    for query in (event_router, windowed_word_count):
+        split, whole = (sorted(map(str, query(spark, d).collect())) for d in (folder, sf_dir("sf0.001")))
+        assert split and split == whole
+    with pytest.raises(FileNotFoundError):
+        LandedTopic(folder, "no_such_table").read_stream(spark)
+
+
 def test_drain_publish_drain_again(spark):
     folder = run_dir(spark, "test-drain")
     database, _ = scratch_database(spark, "test_drain")
