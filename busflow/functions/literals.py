@@ -237,10 +237,12 @@ def convert(value, dtype: T.DataType):
     raise BadValue
 
 
-def conform_value(payload_state: str | None, payload: str | None, fields) -> tuple[str | None, dict | None]:
+def conform_value(payload_state: str | None, payload: str | None, fields,
+                  ignore_unknown: bool = False) -> tuple[str | None, dict | None]:
     """(error, converted row) of one payload against ``fields``.
 
-    ``fields`` is a sequence of ``(name, DataType, required)``.
+    ``fields`` is a sequence of ``(name, DataType, required)``. Keys that are not
+    among them are an error unless ``ignore_unknown``.
     """
     if payload_state == "missing":
         return "no_payload", None
@@ -252,7 +254,7 @@ def conform_value(payload_state: str | None, payload: str | None, fields) -> tup
     if not isinstance(value, dict):
         return "not_dict", None
     names = {name for name, _, _ in fields}
-    if any(not isinstance(k, str) or k not in names for k in value):
+    if not ignore_unknown and any(not isinstance(k, str) or k not in names for k in value):
         return "unknown_field", None
     for name, _, required in fields:
         if required and value.get(name) is None:
@@ -312,7 +314,7 @@ def payload_fields_of(payload: Column) -> Column:
 
 
 def conform_udf(schemas: dict[int, list[tuple[str, T.DataType, bool]]],
-                union: T.StructType):
+                union: T.StructType, ignore_unknown: bool = False):
     """A pandas UDF ``(route_keys, payload_state, payload) -> struct<error, error_key, rows>``.
 
     ``route_keys`` lists the routes a message matched, first match first. The
@@ -333,7 +335,7 @@ def conform_udf(schemas: dict[int, list[tuple[str, T.DataType, bool]]],
         for route_keys, state, payload in zip(keys, states, payloads):
             error, error_key, converted = None, None, []
             for key in ([] if route_keys is None else route_keys):
-                err, row = conform_value(state, payload, schemas[int(key)])
+                err, row = conform_value(state, payload, schemas[int(key)], ignore_unknown)
                 if err is not None:
                     error, error_key, converted = err, int(key), None
                     break

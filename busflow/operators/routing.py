@@ -59,6 +59,8 @@ class Route:
 class RouteSet:
     name: str
     routes: tuple[Route, ...]
+    # Whether top-level payload keys that a destination lacks are left out instead of failing the message.
+    ignore_unknown: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "routes", tuple(sorted(self.routes, key=lambda r: r.position)))
@@ -281,7 +283,7 @@ def _conform(matched: DataFrame, routes: RouteSet) -> DataFrame:
     out = out.withColumn("_flat", F.coalesce((state == "string") & is_flat(F.col("_payload"), lists, dicts),
                                              F.lit(False)))
     out = with_flat_fields(out, "_payload", "_flat", union, lists, dicts)
-    per_route = {i: conform_flat(fields, union) for i, fields in schemas.items()}
+    per_route = {i: conform_flat(fields, union, routes.ignore_unknown) for i, fields in schemas.items()}
     out = out.select("*", *[per_route[i][0].alias(f"_err_{i}") for i in per_route])
 
     def by_route(key: Column, column) -> Column:
@@ -299,7 +301,7 @@ def _conform(matched: DataFrame, routes: RouteSet) -> DataFrame:
     flat_rows = F.transform(F.col("matches"), lambda m: by_route(m["route_key"], lambda i: per_route[i][1]))
 
     slow = (state == "string") & ~F.col("_flat")
-    udf = conform_udf(schemas, union)
+    udf = conform_udf(schemas, union, routes.ignore_unknown)
     out = out.withColumn("_conf", udf(F.when(slow, keys), state, F.col("_payload")))
     python_rows = F.transform(F.col("_conf.rows"), lambda r: F.struct(
         *[from_wire(r[f.name], f.dataType).alias(f.name) for f in union.fields]))

@@ -7,6 +7,7 @@ collected except the route set, which is configuration of bounded size.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,14 @@ from busflow.plans.common import messages, route_set
 from busflow.session import scratch_database
 from busflow.sources.tables import load_table
 from busflow.sources.topics import LandedTopic
-from busflow.streaming.router import create_router_tables, router_tables_union, start_router
+from busflow.streaming.router import (
+    REPLAY,
+    RouterSinks,
+    create_router_tables,
+    replay_quarantine,
+    router_tables_union,
+    start_router,
+)
 
 MAIN = "main"
 
@@ -46,8 +54,9 @@ def _router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
     return rows.select("tag", *keep, *union)
 
 
-def _run_router(spark: SparkSession, data_dir: str, set_name: str = MAIN, fan_out: bool = False) -> DataFrame:
-    """Drain the landed topic with the streaming router into fresh tables; returns what they hold.
+def _run_router(spark: SparkSession, data_dir: str, set_name: str = MAIN,
+                fan_out: bool = False) -> tuple[RouteSet, RouterSinks]:
+    """Drain the landed topic with the streaming router into fresh tables.
 
     Messages that can't be delivered land in the quarantine table beside them.
     """
@@ -56,22 +65,30 @@ def _run_router(spark: SparkSession, data_dir: str, set_name: str = MAIN, fan_ou
     sinks = create_router_tables(spark, routes, f"{folder}/tables", database=database)
     start_router(LandedTopic(data_dir, "bus_messages").read_stream(spark), routes, sinks, f"{folder}/checkpoint",
                  fan_out=fan_out).awaitTermination()
-    return router_tables_union(spark, routes, sinks)
+    return routes, sinks
 
 
 def event_router(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route set 'main' into one table per tag, first matching route wins; all rows of the tables."""
-    return _run_router(spark, data_dir)
+    return router_tables_union(spark, *_run_router(spark, data_dir))
 
 
 def event_router_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route set 'main' into one table per tag, one row per matching route; all rows of the tables."""
-    return _run_router(spark, data_dir, fan_out=True)
+    return router_tables_union(spark, *_run_router(spark, data_dir, fan_out=True))
 
 
 def event_router_single_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router as it ships: route set 'single' (cart checkouts only) into its table."""
-    return _run_router(spark, data_dir, set_name="single").drop("tag")
+    return router_tables_union(spark, *_run_router(spark, data_dir, set_name="single")).drop("tag")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the router, then route what it quarantined again, leaving out payload fields that the
+    destination lacks; the rows that this recovers."""
+    routes, sinks = _run_router(spark, data_dir)
+    replay_quarantine(spark, replace(routes, ignore_unknown=True), sinks)
+    return router_tables_union(spark, routes, sinks, writer=REPLAY)
 
 
 BACKFILL_FROM = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)

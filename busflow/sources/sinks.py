@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 WRITER_COL = "_writer"
@@ -54,13 +55,16 @@ def write_unit(df: DataFrame, name: str, writer: str, batch: int) -> None:
 
     ``INSERT OVERWRITE`` with a fully static partition spec replaces exactly
     that partition whatever the session's overwrite mode, so concurrent jobs
-    in one session cannot disturb each other's partitions.
+    in one session cannot disturb each other's partitions. Columns that the
+    table has gained since ``df`` was planned are NULL.
     """
     spark = df.sparkSession
     require_table(spark, name)
-    columns = [c for c in spark.table(name).columns if c not in (WRITER_COL, BATCH_COL)]
+    fields = [f for f in spark.table(name).schema if f.name not in (WRITER_COL, BATCH_COL)]
+    columns = [f.name for f in fields]
     view = f"_unit_{uuid.uuid4().hex}"
-    df.select(*columns).createOrReplaceTempView(view)
+    (df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+     .createOrReplaceTempView(view))
     try:
         writer_literal = writer.replace("\\", "\\\\").replace("'", "\\'")
         cols = ", ".join(f"`{c}`" for c in columns)

@@ -19,30 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from busflow.sources.files import file_status, list_names
 from busflow.sources.tables import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TEXT_DELIVERY_SCHEMA
 
 STREAM_SINK_LOG = "_spark_metadata"
 
 
-def _status(spark: SparkSession, path: str):
-    """Hadoop's file status of ``path``, or None; works for every store that Spark reads."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
-
-
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    return _status(spark, path) is not None
-
-
-def _fs_has_data_files(spark: SparkSession, path: str) -> bool:
-    if not _fs_exists(spark, path):
-        return False
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
-
-
 def as_messages(df: DataFrame, data: Column | str = "data") -> DataFrame:
     """Project rows to the message schema, keeping ids and publish times when present.
 
@@ -74,7 +56,7 @@ class FileTopic:
     schema: T.StructType = MESSAGE_SCHEMA
 
     def owned_by_stream(self, spark: SparkSession) -> bool:
-        return _fs_exists(spark, f"{self.path}/{STREAM_SINK_LOG}")
+        return file_status(spark, f"{self.path}/{STREAM_SINK_LOG}") is not None
 
     def publish(self, df: DataFrame) -> None:
         """Append messages with a batch write (one sequential publisher at a time)."""
@@ -99,7 +81,7 @@ class FileTopic:
     def stream_writer(self, df: DataFrame, checkpoint: str):
         """A ``DataStreamWriter`` publishing each micro-batch to this topic (exactly once)."""
         spark = df.sparkSession
-        if _fs_has_data_files(spark, self.path) and not self.owned_by_stream(spark):
+        if any(not name.startswith(("_", ".")) for name in list_names(spark, self.path)) and not self.owned_by_stream(spark):
             raise ValueError(f"topic {self.path} already has batch publishers; "
                              "a streaming writer would hide their messages")
         return (as_messages(df).writeStream.format("parquet").option("path", self.path)
@@ -130,7 +112,7 @@ class LandedTopic:
         without a row and without an error.
         """
         path = f"{self.data_dir.rstrip('/')}/{self.table}.parquet"
-        status = _status(spark, path)
+        status = file_status(spark, path)
         if status is None:
             raise FileNotFoundError(f"there is no table to read at {path}")
         reader = spark.readStream.schema(self.schema)

@@ -8,12 +8,14 @@ Guarantees:
 * the route set is validated (tags and tables one to one, supported types)
   and every destination table must exist before the query starts;
 * a micro-batch is parsed once (persisted) and split into all tables;
-* each table write goes to the partition ``(_writer, _batch)`` with dynamic
-  overwrite, so a batch replayed after a crash replaces its own rows and
-  leaves rows of other writers untouched; ``_writer`` is derived from the
-  checkpoint, so a new checkpoint never overwrites an old run's batches;
-* deliveries are deduplicated on ``message_id`` in state bounded by the
-  redelivery horizon (a watermark on arrival time).
+* each table write overwrites the partition ``(_writer, _batch)``, so a batch
+  replayed after a crash replaces its own rows and leaves rows of other writers
+  untouched; ``_writer`` is derived from the checkpoint, so a new checkpoint never
+  overwrites an old run's batches;
+* a message is routed once, at its first delivery, by the routes in force then:
+  the ids of all earlier messages, unmatched ones included, are kept by publish day;
+* a stopped router may restart with other routes, or tables with more columns. A
+  batch that a crash left unfinished is finished with the routes it began with.
 """
 
 from __future__ import annotations
@@ -28,7 +30,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from busflow.operators.router import delivered_rows, quarantined, route_outcomes
 from busflow.operators.routing import RouteSet
-from busflow.sources.sinks import MESSAGE_ID_COL, create_table, require_table, write_unit
+from busflow.session import materialize
+from busflow.sources.sinks import BATCH_COL, MESSAGE_ID_COL, WRITER_COL, create_table, require_table, write_unit
+from busflow.streaming.batches import BatchJournal
 from busflow.streaming.landed import LandedIds
 
 
@@ -99,31 +103,89 @@ def start_router(deliveries: DataFrame, routes: RouteSet, sinks: RouterSinks, ch
     spark = deliveries.sparkSession
     check_router(spark, routes, sinks)
     writer = writer_id(checkpoint)
-    landed = LandedIds(checkpoint)
+    landed, journal = LandedIds(checkpoint), BatchJournal(checkpoint)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not dedupe:
-            write_routes(batch, batch_id, routes, sinks, writer, fan_out, on_table_written)
-            return
-        new = landed.unseen(batch, batch_id).persist()
-        try:
-            write_routes(new, batch_id, routes, sinks, writer, fan_out, on_table_written)
-            landed.record(new, batch_id)
-        finally:
-            new.unpersist()
-
-    return (deliveries.select("message_id", "data", "publish_time").writeStream.foreachBatch(run)
+        own_routes, tables, quarantine = journal.routes_for(spark, batch_id, routes, sinks.tables, sinks.quarantine)
+        own_sinks = RouterSinks(tables, quarantine)
+        if dedupe:
+            new = landed.unseen(batch.select("message_id", "data", "publish_time"), batch_id).persist()
+            try:
+                write_routes(new, batch_id, own_routes, own_sinks, writer, fan_out, on_table_written)
+                landed.record(new, batch_id)
+            finally:
+                new.unpersist()
+        else:
+            write_routes(batch, batch_id, own_routes, own_sinks, writer, fan_out, on_table_written)
+        journal.commit(batch, batch_id)
+
+    columns = [c for c in ("message_id", "data", "publish_time", "received_at") if c in deliveries.columns]
+    return (deliveries.select(*columns).writeStream.foreachBatch(run)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start())
 
 
-def router_tables_union(spark: SparkSession, routes: RouteSet, sinks: RouterSinks) -> DataFrame:
-    """All destination tables as one DataFrame: ``tag, message_id, <union fields>``."""
+REPLAY = "replay"
+
+
+def open_quarantine(spark: SparkSession, sinks: RouterSinks) -> DataFrame:
+    """Messages that are still quarantined, with the kind of error they have now.
+
+    A replay adds rows to the quarantine table and removes none: the latest row
+    of a message holds, and one without an error says that it was delivered.
+    """
+    replayed = F.when(F.col(WRITER_COL) == REPLAY, F.col(BATCH_COL)).otherwise(F.lit(0))
+    columns = ("error", "tag", "publish_time", "data")
+    return (spark.table(sinks.quarantine).groupBy("message_id").agg(F.max_by(F.struct(*columns), replayed).alias("now"))
+            .select("message_id", "now.*").where("error is not null"))
+
+
+def replay_quarantine(spark: SparkSession, routes: RouteSet, sinks: RouterSinks, fan_out: bool = False,
+                      on_table_written: Callable[[int, str], None] | None = None) -> int:
+    """Route the quarantined messages again, e.g. with mended routes, and deliver what now converts.
+
+    Recovered rows are added to their tables first. The quarantine's own entry
+    for this replay comes last and commits it: a replay that stopped before
+    is repeated under the same number and replaces its rows. Messages that fail
+    again stay, under their present error. Returns the number of the replay; a
+    second one with the same routes adds nothing.
+    """
+    check_router(spark, routes, sinks)
+    last = spark.table(sinks.quarantine).where(F.col(WRITER_COL) == REPLAY).agg(F.max(BATCH_COL)).first()[0]
+    number = (last or 0) + 1
+    # Written first: the tables and the quarantine must see the same outcomes.
+    waiting = materialize(open_quarantine(spark, sinks), "quarantined")
+    outcomes = materialize(route_outcomes(waiting.select("message_id", "data", "publish_time"), routes, fan_out=fan_out)
+                           .select("message_id", "publish_time", "data", "error", "conform_error", "error_tag", "conformed"),
+                           "replayed")
+    rows = delivered_rows(outcomes)
+    for tag in routes.tags:
+        write_unit(rows.where(F.col("tag") == F.lit(tag)).select(*routes.schema_of(tag).names, F.col("message_id").alias(MESSAGE_ID_COL)),
+                   sinks.tables[tag], REPLAY, number)
+        if on_table_written:
+            on_table_written(number, tag)
+    now = quarantined(outcomes).select("message_id", F.col("error").alias("new_error"), F.col("tag").alias("new_tag"))
+    delivered = rows.select("message_id", F.lit(True).alias("delivered")).distinct()
+    changed = (waiting.join(now, "message_id", "left").join(delivered, "message_id", "left")
+               .where("delivered or new_error != error or not new_tag <=> tag and new_error is not null"))
+    write_unit(changed.select("message_id", F.col("new_error").alias("error"), F.col("new_tag").alias("tag"), "publish_time",
+                              F.when(F.col("new_error").isNotNull(), F.col("data")).alias("data")),
+               sinks.quarantine, REPLAY, number)
+    return number
+
+
+def router_tables_union(spark: SparkSession, routes: RouteSet, sinks: RouterSinks, writer: str | None = None) -> DataFrame:
+    """All destination tables as one DataFrame: ``tag, message_id, <union fields>``.
+
+    With ``writer``, only the rows that this writer added.
+    """
     union = routes.union_schema()
     parts = []
     for tag in routes.tags:
         table = spark.table(sinks.tables[tag])
+        if writer is not None:
+            table = table.where(F.col(WRITER_COL) == F.lit(writer))
         own = set(routes.schema_of(tag).names)
         parts.append(table.select(F.lit(tag).alias("tag"), F.col(MESSAGE_ID_COL).alias("message_id"),
                                   *[(F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -157,6 +219,28 @@ def create_router_tables(spark: SparkSession, routes: RouteSet, location: str,
     return RouterSinks(tables, qname)
 
 
+def extend_router_tables(spark: SparkSession, routes: RouteSet, sinks: RouterSinks, location: str,
+                         database: str | None = None) -> RouterSinks:
+    """Prepare the tables of a stopped router for the routes it will restart with.
+
+    Tables of new tags are created under ``location``. Existing tables get the
+    columns they lack and keep their rows. An invalid route set is refused
+    before anything changes.
+    """
+    routes.validate()
+    new = [r for r in routes.routes if r.tag not in sinks.tables]
+    for tag, name in sinks.tables.items():
+        if tag in routes.tags:
+            known = set(spark.table(name).columns)
+            added = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in routes.schema_of(tag).fields if f.name not in known)
+            if added:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({added})")
+    if not new:
+        return sinks
+    created = create_router_tables(spark, RouteSet(routes.name, tuple(new)), location, database, quarantine=None)
+    return RouterSinks(sinks.tables | created.tables, sinks.quarantine)
+
+
 def backfill_routes(messages: DataFrame, routes: RouteSet, sinks: RouterSinks, since,
                     fan_out: bool = False) -> None:
     """Route, in batch, the messages published at or after ``since`` into the tables.
