@@ -25,6 +25,11 @@ def window_start(ts: Column, seconds: int = 15) -> Column:
     return floor_to(ts, seconds)
 
 
+def window_end(start: Column | str = "window_start", seconds: int = 15) -> Column:
+    """The instant at which a window that begins at ``start`` is over."""
+    return F.timestamp_micros(F.unix_micros(start) + F.lit(seconds * 1_000_000))
+
+
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))

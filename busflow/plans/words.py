@@ -7,9 +7,7 @@ tumbling intervals aligned to the epoch.
 The "live" queries describe what a streaming word count with zero allowed
 lateness sees: a message's watermark is the largest publish time among the
 messages that arrived strictly before it, and a message whose window has
-ended by then is dropped. The watermark is a running maximum over arrival
-order, computed with the range-partitioned scan of
-``busflow.operators.scan`` instead of a single-partition window.
+ended by then is dropped (``busflow.operators.lateness``).
 """
 
 from __future__ import annotations
@@ -19,16 +17,16 @@ from pyspark.sql import functions as F
 
 from busflow.functions.text import decode_utf8, encode_utf8, format_count, word_count_of, words_of
 from busflow.functions.timefmt import hour_start, utc_day, window_start
-from busflow.operators.scan import attach_prefix, prefix_before
+from busflow.operators.lateness import with_late_flag
 from busflow.operators.windows import sum_per_key
 from busflow.plans.common import messages
-from busflow.session import run_dir
+from busflow.session import materialize, run_dir
 from busflow.sources.tables import load_table
 from busflow.sources.topics import FileTopic, LandedTopic
+from busflow.streaming.livecount import LiveWordCount
 from busflow.streaming.wordcount import as_count_messages, count_backlog, published_counts
 
 WINDOW_SECONDS = 15
-WINDOW_MICROS = WINDOW_SECONDS * 1_000_000
 
 
 def text_messages(spark: SparkSession, data_dir: str, table: str = "text_messages") -> DataFrame:
@@ -138,52 +136,33 @@ def messages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- live view
 
-def with_watermark(msgs: DataFrame) -> DataFrame:
-    """Add ``watermark`` (largest publish time of strictly earlier arrivals) and ``late``."""
-    before = prefix_before(msgs, "arrived_at", "publish_time", fn="max", out="watermark")
-    out = attach_prefix(msgs, before, ["arrived_at"], "watermark")
-    window_end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(WINDOW_MICROS))
-    return out.withColumn("late", F.coalesce(window_end <= F.col("watermark"), F.lit(False)))
-
-
-def window_closes(msgs: DataFrame) -> DataFrame:
-    """``window_start, closed_at`` for every window holding a message.
-
-    A window closes at the earliest arrival of any message published at or
-    after its end, i.e. of any message in a later window: a suffix minimum
-    over one row per window, scanned in descending window order with the
-    range-partitioned scan.
-    """
-    first_arrival = msgs.groupBy("window_start").agg(F.min("arrived_at").alias("first_arrival"))
-    desc = first_arrival.withColumn("neg_start", -F.unix_micros("window_start"))
-    closes = prefix_before(desc, "neg_start", "first_arrival", fn="min", out="closed_at")
-    return closes.select(F.timestamp_micros(-F.col("neg_start")).alias("window_start"), "closed_at")
-
-
-def with_late_flag(msgs: DataFrame, closes: DataFrame | None = None) -> DataFrame:
-    """Add ``closed_at`` and ``late``: the message arrived after its window had closed.
-
-    Equivalent to comparing the window end with the message's watermark (some
-    strictly earlier arrival was published at or after the window end), but
-    needs only one row per window instead of a scan over all arrivals.
-    """
-    closes = window_closes(msgs) if closes is None else closes
-    out = msgs.join(closes, "window_start", "left")
-    return out.withColumn("late", F.coalesce(F.col("closed_at") < F.col("arrived_at"), F.lit(False)))
+def _live_job(spark: SparkSession, data_dir: str) -> LiveWordCount:
+    """Count the landed text topic with zero allowed lateness, as a live stream sees it."""
+    job = LiveWordCount(run_dir(spark, "live-word-count"))
+    job.start(LandedTopic(data_dir, "text_messages", text_only=True).read_stream(spark)).awaitTermination()
+    return job
 
 
 def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages a zero-lateness live stream drops, with the watermark they met."""
-    late = with_watermark(text_messages(spark, data_dir)).where("late")
-    return late.select("message_id", "publish_time", F.col("arrived_at"), "window_start", "watermark")
+    """Messages that the live word count drops, with the watermark they met."""
+    return _live_job(spark, data_dir).late(spark).drop("words")
 
 
 def windowed_word_count_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The word count a zero-lateness live stream publishes, as messages of a fresh topic read back."""
-    on_time = with_late_flag(text_messages(spark, data_dir)).where(~F.col("late"))
-    topic = FileTopic(run_dir(spark, "live-word-count"))
-    topic.publish(as_count_messages(window_counts(on_time)))
-    return published_counts(spark, topic)
+    """The ``word: n`` messages that the live word count publishes, read back."""
+    return published_counts(spark, _live_job(spark, data_dir).output)
+
+
+def word_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the final count of every window and word that late messages changed after the live count."""
+    job = _live_job(spark, data_dir)
+    live = published_counts(spark, job.output).withColumnRenamed("n", "live_n")
+    final = window_counts(text_messages(spark, data_dir))
+    changed = materialize(final.join(live, ["window_start", "word"], "left")
+                          .select("window_start", "word", F.coalesce("live_n", F.lit(0)).cast("long").alias("live_n"), "n")
+                          .where("n != live_n"), "word-count-corrections")
+    FileTopic(f"{job.folder}/corrections").publish(as_count_messages(changed))
+    return changed
 
 
 def late_deliveries_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,14 +187,8 @@ def late_messages_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emit_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each window the live count emits: when it closes, and its word total."""
-    text = text_messages(spark, data_dir)
-    closes = window_closes(text)
-    on_time = with_late_flag(text, closes).where(~F.col("late"))
-    words = on_time.where(F.col("text").isNotNull()).groupBy("window_start") \
-        .agg(F.sum(word_count_of(F.col("text"))).cast("long").alias("words"))
-    return words.where(F.col("words") > 0).join(closes, "window_start") \
-        .select("window_start", "closed_at", "words")
+    """For each window that the live word count emits: when it closed, and its word total."""
+    return _live_job(spark, data_dir).closed(spark)
 
 
 # Items that the frequent-items sketch tracks at once; more make its estimates closer.
@@ -340,6 +313,14 @@ live AS (SELECT window_start, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')
 SELECT window_start, word, count(*) AS n FROM live GROUP BY 1, 2
 """
 
+WORD_COUNT_CORRECTIONS_SQL = f"""
+WITH {_LATE},
+words AS (SELECT window_start, late, unnest(regexp_extract_all(text, '[A-Za-z0-9_'']+')) AS word
+          FROM judged WHERE text IS NOT NULL)
+SELECT window_start, word, count(*) FILTER (NOT late) AS live_n, count(*) AS n
+FROM words GROUP BY 1, 2 HAVING count(*) FILTER (late) > 0
+"""
+
 LATE_MESSAGES_PER_WINDOW_SQL = f"""
 WITH {_LATE}
 SELECT window_start, count(*) AS late_messages,

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from busflow.operators import lateness
 from busflow.operators.scan import nearest_rank, prefix_before
 from busflow.operators.udfs import flat_map_rows, map_rows
 from busflow.plans import delivery, publishing, user_functions, words
@@ -235,7 +236,7 @@ def test_heavy_hitters_are_the_most_frequent_words(spark):
 def test_late_flags_agree_between_watermark_and_window_close(spark, folder):
     d = sf_dir(folder)
     msgs = words.text_messages(spark, d)
-    by_watermark = {r.message_id: r.late for r in words.with_watermark(msgs).select("message_id", "late").collect()}
-    by_close = {r.message_id: r.late for r in words.with_late_flag(msgs).select("message_id", "late").collect()}
+    by_watermark = {r.message_id: r.late for r in lateness.with_watermark(msgs).select("message_id", "late").collect()}
+    by_close = {r.message_id: r.late for r in lateness.with_late_flag(msgs).select("message_id", "late").collect()}
     assert by_watermark == by_close
     assert any(by_close.values()) or folder == "odd"

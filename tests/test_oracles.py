@@ -39,6 +39,7 @@ CASES = [
     (words.daily_word_counts, words.DAILY_WORD_COUNTS_SQL),
     (words.messages_per_window, words.MESSAGES_PER_WINDOW_SQL),
     (words.drop_late_events, words.DROP_LATE_EVENTS_SQL),
+    (words.word_count_corrections, words.WORD_COUNT_CORRECTIONS_SQL),
     (words.windowed_word_count_live, words.WINDOWED_WORD_COUNT_LIVE_SQL),
     (words.late_messages_per_window, words.LATE_MESSAGES_PER_WINDOW_SQL),
     (words.emit_closed_windows, words.EMIT_CLOSED_WINDOWS_SQL),

@@ -9,13 +9,15 @@ from dataclasses import replace
 import pytest
 
 from busflow.operators.routing import routes_from_specs
+from busflow.plans import words
 from busflow.session import run_dir, scratch_database
-from busflow.sources.tables import DELIVERY_SCHEMA, MESSAGE_SCHEMA
+from busflow.sources.tables import DELIVERY_SCHEMA, MESSAGE_SCHEMA, TEXT_DELIVERY_SCHEMA, load_table
 from busflow.sources.topics import FileTopic
 from busflow.streaming import landed
 from busflow.streaming.batches import BatchJournal
 from busflow.streaming.consumer import Consumer
 from busflow.streaming.landed import LandedIds
+from busflow.streaming.livecount import LiveWordCount
 from busflow.streaming.router import (
     create_router_tables,
     extend_router_tables,
@@ -24,6 +26,8 @@ from busflow.streaming.router import (
     router_tables_union,
     start_router,
 )
+from busflow.streaming.wordcount import published_counts
+from tests.conftest import assert_same_rows, sf_dir
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 SALES = {"event_name": "sale", "tag": "sales", "table": "sales", "fields": [("qty", "bigint", True)]}
@@ -133,3 +137,26 @@ def test_messages_come_again_until_they_are_acknowledged(spark):
     assert consumer.consume(deliveries("old", "a", "bad", "b", "c"), good, earlier) == 3
     assert sorted(map(tuple, consumer.history(spark).collect())) == [
         (1, "a", True), (1, "bad", False), (2, "b", False), (2, "bad", False), (3, "b", True), (3, "bad", False), (3, "c", True)]
+
+
+def test_live_count_is_the_same_in_several_batches_and_after_a_crash(spark, monkeypatch):
+    data = sf_dir("sf0.001")
+    job = LiveWordCount(run_dir(spark, "test-live-count"))
+    topic = FileTopic(f"{job.folder}/landing", TEXT_DELIVERY_SCHEMA)
+    deliveries = load_table(spark, data, "text_messages")
+    cuts = ["2026-03-01", "2026-03-03 12:00", "2026-03-06", "2027-01-01"]
+    write = LiveWordCount._write
+    for start, end in zip(cuts, cuts[1:]):
+        topic.publish(deliveries.where(f"received_at >= '{start}' and received_at < '{end}'"))
+        if start == cuts[1]:
+            monkeypatch.setattr(LiveWordCount, "_write", lambda self, df, name, n: write(self, df, name, n) if name != "late" else 1 / 0)
+            with pytest.raises(Exception, match="division"):
+                job.start(topic.read_stream(spark)).awaitTermination()
+            monkeypatch.setattr(LiveWordCount, "_write", write)
+        job.start(topic.read_stream(spark)).awaitTermination()
+    assert_same_rows(job.late(spark).drop("words"), data, words.DROP_LATE_EVENTS_SQL)
+    assert_same_rows(job.closed(spark), data, words.EMIT_CLOSED_WINDOWS_SQL)
+    assert_same_rows(published_counts(spark, job.output), data, words.WINDOWED_WORD_COUNT_LIVE_SQL)
+    figures = job.progress(spark).orderBy("batch").collect()
+    assert len(figures) == 3 and figures[-1].open_windows == 0  # a heartbeat closes the last window
+    assert sum(f.late_messages for f in figures) == job.late(spark).count()
