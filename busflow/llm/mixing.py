@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from busflow.llm.common import WORD, hash_ordered_prefix_sums, read_table
+from busflow.llm.common import WORD, read_table
+from busflow.operators.scan import prefix_before
 from busflow.session import materialize
 
 #: Weights given in turn to the sources in code-point order, null last.
@@ -53,21 +54,41 @@ def mix_sources(df: DataFrame, size: Column, source: Column) -> DataFrame:
     it count. ``copies`` rounds ``taken`` to whole documents for writing.
     Documents without words take nothing; a null source is a source; equal
     rows are separate documents; no rows give no rows.
+
+    Only hashes and sizes are sorted and added up, to find each source's cut.
+    The documents themselves stay where they are and compare their own hash with it.
     """
-    ordered = hash_ordered_prefix_sums(df, size, source)
-    targets = materialize(
-        source_targets(df.select(size.cast("long").alias("size"), source.alias("source")))
-        .select(F.col("source").alias("target_source"), "source_size", "target"), "mix-targets")
-    if targets.count() <= BROADCAST_SOURCES:
-        targets = F.broadcast(targets)
+    place = F.struct(*[F.xxhash64(F.lit(seed), "row").alias(f"hash_{seed}") for seed in range(2)])
+    rows = (df.select(F.struct("*").alias("row"), size.cast("long").alias("size"), source.alias("source"))
+            .withColumn("place", place))
+    short = materialize(rows.select("source", "size", "place"), "mix-sizes")
     budget = F.floor("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
-    rest = budget - passes * F.col("source_size") - F.col("before")
-    taken = passes * F.col("weight") + F.greatest(F.lit(0), F.least(F.col("weight"), rest))
-    return (ordered.join(targets, F.col("group").eqNullSafe(F.col("target_source")))
-            .select("row", F.col("weight").alias("size"), "source_size", "target", taken.alias("taken"))
-            .withColumn("copies", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size")))
-                        .otherwise(0).cast("int")))
+    targets = materialize(source_targets(short).select(
+        F.col("source").alias("target_source"), "source_size", "target", passes.alias("passes"),
+        (budget - passes * F.col("source_size")).alias("rest")), "mix-targets")
+    cuts = (prefix_before(short, "place", "size", "sum", ("source",), "before")
+            .join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+            .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("_here")))
+            .select(F.col("source").alias("cut_source"), F.col("place").alias("cut"), (F.col("rest") - F.col("before")).alias("left"),
+                    F.col("_here").alias("cut_size")))
+    targets = materialize(targets.join(cuts, F.col("target_source").eqNullSafe(F.col("cut_source")), "left"), "mix-cuts")
+    if targets.count() <= BROADCAST_SOURCES:
+        targets = F.broadcast(targets)
+
+    joined = rows.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
+    at_cut = F.coalesce(F.col("place") == F.col("cut"), F.lit(False))
+    repeated = at_cut & (F.col("cut_size") > F.col("size"))  # equal rows under the cut: each takes its own share
+    extra = F.when(F.col("place") < F.col("cut"), F.col("size")).when(at_cut, F.col("left")).otherwise(0)
+    single = joined.where(~repeated).withColumn("taken", F.col("passes") * F.col("size") + extra)
+    before = F.col("copy") * F.col("size")
+    copied = (joined.where(repeated).groupBy("row", "size", "source_size", "target", "passes", "left").agg(F.count("*").alias("n"))
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+              .withColumn("taken", F.col("passes") * F.col("size")
+                          + F.greatest(F.lit(0), F.least(F.col("size"), F.col("left") - before))))
+    columns = ["row", "size", "source_size", "target", "taken"]
+    return single.select(*columns).union(copied.select(*columns)).withColumn(
+        "copies", F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int"))
 
 
 def word_count(text: Column) -> Column:
@@ -77,6 +98,6 @@ def word_count(text: Column) -> Column:
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, with its source's size and target."""
     docs = materialize(read_table(spark, folder, "documents")
-                       .select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+                       .select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return (mix_sources(docs, F.col("size"), F.col("source"))
             .select("row.doc_id", "size", "source_size", "target", "taken"))
