@@ -65,12 +65,15 @@ class LanguageModel:
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learn dictionaries from ``text`` and non-null ``lang`` of ``docs``.
 
-    An excerpt is the first EXCERPT_CHARS characters of a text. About EXCERPTS
-    distinct ones are taken per language, or all if there are no more, spread by
-    a hash. Copies don't count, so they can't crowd out the rest of a language.
+    An excerpt is EXCERPT_CHARS characters from anywhere in a text, or all of a
+    shorter one; a hash of the text says where. About EXCERPTS distinct ones are
+    taken per language, or all if there are no more, spread by a hash. Copies
+    don't count, so they can't crowd out the rest of a language.
     """
+    start = F.pmod(F.xxhash64(F.lit(5), "text"), F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))) + 1
     excerpts = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
-                .select("lang", F.lower(F.substring("text", 1, EXCERPT_CHARS)).alias("text")))
+                .select("lang", F.lower(F.substr("text", start.cast("int"), F.lit(EXCERPT_CHARS))).alias("text"))
+                .where(F.col("text").rlike(r"\S")))
     place = F.xxhash64("text")
     totals = {r["lang"]: r["n"] for r in excerpts.groupBy("lang").agg(F.count_distinct(place).alias("n")).collect()}
     if not totals:
@@ -79,7 +82,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     place = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
     samples: dict[str, list[str]] = {}
     for row in (excerpts.where(place < F.element_at(rates, F.col("lang"))).distinct()
-                .orderBy("lang", "text").toLocalIterator()):
+                .orderBy("lang", F.xxhash64("text"), "text").toLocalIterator()):
         texts = samples.setdefault(row["lang"], [])
         if len(texts) < 2 * EXCERPTS:
             texts.append(row["text"])
@@ -90,7 +93,9 @@ def identify_language(df: DataFrame, text: Column, model: LanguageModel) -> Data
     """``row`` (all columns of ``df``), ``lang_pred``, ``score``, ``rejected``.
 
     Whole texts are compressed with each dictionary. Texts that are null or
-    have no letter are undetermined and rejected; an empty input gives no rows.
+    have no letter are undetermined and rejected; of languages that do equally
+    well the first by name is predicted, and the text rejected. Repeated rows are
+    judged alike; an empty input gives no rows.
     """
     ship_to_workers()
     source = df.select(F.struct("*").alias("row"), text.alias("text"))
