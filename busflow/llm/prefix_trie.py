@@ -25,6 +25,8 @@ from busflow.session import materialize, ship_to_workers
 WIDTH = 16
 #: Conversation ids written as one piece of text before the pieces of a node are hashed in order.
 PIECE = 4096
+#: Nodes that lie in several ranges are sent to all tasks up to this number, and joined by shuffle beyond it.
+BROADCAST_NODES = 200_000
 NO_ENDS = hashlib.sha256().hexdigest()
 
 
@@ -287,11 +289,13 @@ def prefix_trie(sequences: DataFrame) -> DataFrame:
                         .groupBy("range").applyInArrow(_build, NODE_DDL), "trie-nodes")
 
     sums = [F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "read", "stored")]
-    shared = (found.where("node_key is not null").groupBy("node_key")
+    shared = materialize(found.where("node_key is not null").groupBy("node_key")
               .agg(F.max("parent_key").alias("parent_key"), F.min("conv_id").alias("conv_id"), F.max("depth").alias("depth"),
                    *sums, F.max("ends_sha256").alias("ends_sha256"))
-              .withColumn("parent_conv_id", F.lit(None).cast("long")))
+              .withColumn("parent_conv_id", F.lit(None).cast("long")), "shared-nodes")
     parents = shared.select(F.col("node_key").alias("parent_key"), F.col("conv_id").alias("shared_parent"))
+    if parents.count() <= BROADCAST_NODES:  # a few per range; the root alone may have most nodes as children
+        parents = F.broadcast(parents)
     return (found.where("node_key is null").unionByName(shared).join(parents, "parent_key", "left")
             .select("conv_id", "depth", F.coalesce("parent_conv_id", "shared_parent").alias("parent_conv_id"), "n_convs",
                     "n_children", "n_leaves", (F.col("read") - F.col("stored")).alias("saved_tokens"),
