@@ -22,15 +22,19 @@ SHARDS = 8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language can't be told, such as those without letters."""
+    """Drop documents whose language can't be told: without text or letters, or too close between two.
+
+    Repeated rows are judged alike, and all stay or all go.
+    """
     found = identify_language(docs, F.col("text"), train_language_model(docs))
     return found.where(~F.col("rejected")).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of every group of near-identical documents keep one.
+    """Of every group of near-identical documents keep one; repeated rows are such a group.
 
-    Rows are numbered first, so repeated ids neither hide nor multiply documents.
+    Documents without words are like no other, so all of them stay. Rows are
+    numbered first, so repeated or null ids neither hide nor multiply documents.
     """
     numbered = materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row")),
                            "numbered-documents")
@@ -39,21 +43,28 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark, copies included; those without text hold none."""
     found = find_passages(docs, F.col("text"), read_table(spark, folder, "benchmark"))
     return found.where(F.size("passages") == 0).select("row.*")
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    A null source is a source. Documents without words are left out; repeated rows are separate documents.
+    """
     mixed = mix_sources(docs, word_count(F.col("text")), F.col("source"))
     return (mixed.where(F.col("copies") > 0)
             .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*"))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Shuffle the documents into SHARDS shards; adds ``shard`` and ``slot``."""
-    return shard_rows(docs, SHARDS).select("row.*", "shard", "slot")
+    """Shuffle all documents into SHARDS shards, repeated rows and those without text included.
+
+    Adds ``shard`` and ``slot``, in place of columns of these names.
+    """
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return shard_rows(docs, SHARDS).select(*kept, "shard", "slot")
 
 
 STAGES = [
