@@ -26,9 +26,10 @@ from busflow.operators.routing import (
     validate_route_specs as validate_specs,
 )
 from busflow.plans.common import messages, route_set
-from busflow.session import scratch_database
+from busflow.session import run_dir, scratch_database
 from busflow.sources.tables import load_table
 from busflow.sources.topics import LandedTopic
+from busflow.streaming.backfill import backfill_routes
 from busflow.streaming.router import (
     REPLAY,
     RouterSinks,
@@ -41,9 +42,10 @@ from busflow.streaming.router import (
 MAIN = "main"
 
 
-def _router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
-                 keep=("message_id",), routes: RouteSet | None = None,
-                 only_tags: list[str] | None = None) -> DataFrame:
+def router_rows(spark, data_dir, set_name=MAIN, fan_out_mode=False, since=None,
+                keep=("message_id",), routes: RouteSet | None = None,
+                only_tags: list[str] | None = None) -> DataFrame:
+    """The rows that the router delivers, computed in batch, with the columns of all its tables."""
     routes = (routes or route_set(spark, data_dir, set_name)).validate()
     msgs = messages(spark, data_dir, since=since)
     union = routes.union_schema().names
@@ -95,8 +97,14 @@ BACKFILL_FROM = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc)
 
 
 def route_backfill(spark: SparkSession, data_dir: str, since: dt.datetime = BACKFILL_FROM) -> DataFrame:
-    """Batch re-run of the router over messages published at or after ``since``."""
-    return _router_rows(spark, data_dir, since=since)
+    """Run the router, then route the messages published at or after ``since`` again in batch.
+
+    The new rows replace those of the first run in its tables; returns the new rows.
+    """
+    routes, sinks = _run_router(spark, data_dir)
+    folder = run_dir(spark, "route_backfill")
+    writer = backfill_routes(messages(spark, data_dir, since=since), routes, sinks, since, folder)
+    return router_tables_union(spark, routes, sinks, writer=writer)
 
 
 def _outcomes(spark, data_dir, set_name=MAIN) -> DataFrame:
@@ -225,14 +233,14 @@ def validate_route_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_counts_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows per 15-second publish-time window and tag."""
-    rows = _router_rows(spark, data_dir, keep=("message_id", "publish_time"))
+    rows = router_rows(spark, data_dir, keep=("message_id", "publish_time"))
     return (rows.groupBy(window_start(F.col("publish_time")).alias("window_start"), "tag")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def ping_stats_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed sensor pings per device and hour of their reading time."""
-    rows = _router_rows(spark, data_dir, only_tags=["pings"])
+    rows = router_rows(spark, data_dir, only_tags=["pings"])
     return (rows.groupBy("device", hour_start(F.col("at")).alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("pings"),
                  F.count("reading").alias("readings"),
@@ -244,7 +252,7 @@ def ping_stats_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed returns per stated reason."""
-    rows = _router_rows(spark, data_dir, only_tags=["returns"])
+    rows = router_rows(spark, data_dir, only_tags=["returns"])
     reasons = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(F.array(F.lit(None).cast("string")))
     per = rows.select("message_id", "qty", F.explode(reasons).alias("reason"))
     # qty counts each return once per reason, even when it lists the reason twice.
@@ -257,7 +265,7 @@ def returns_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checkout_qty_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checked-out quantity per store and 15-second publish-time window."""
-    rows = _router_rows(spark, data_dir, keep=("message_id", "publish_time"), only_tags=["checkouts"])
+    rows = router_rows(spark, data_dir, keep=("message_id", "publish_time"), only_tags=["checkouts"])
     return (rows.groupBy(window_start(F.col("publish_time")).alias("window_start"), "store")
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("qty").cast("long").alias("qty")))
 

@@ -50,24 +50,40 @@ def write_table(df: DataFrame, name: str) -> None:
     df.select(*columns).write.insertInto(name)
 
 
+def fitted(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the columns of a table, bookkeeping of its partitions left out.
+
+    Columns that the table has gained since ``df`` was planned are NULL.
+    """
+    fields = [f for f in df.sparkSession.table(name).schema if f.name not in (WRITER_COL, BATCH_COL)]
+    return df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
+def point_partition(spark: SparkSession, name: str, values: dict[str, str | int], folder: str | None) -> None:
+    """Let a partition of an external table, new or not, show the files in ``folder``; without a folder it goes."""
+    spec = ", ".join(f"`{column}` = " + (str(v) if isinstance(v, int) else f"'{v}'") for column, v in values.items())
+    if folder is None:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        return
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {name} PARTITION ({spec}) SET LOCATION '{folder}'")
+
+
 def write_unit(df: DataFrame, name: str, writer: str, batch: int) -> None:
     """Write one unit of work into its own partition, replacing any earlier attempt.
 
     ``INSERT OVERWRITE`` with a fully static partition spec replaces exactly
     that partition whatever the session's overwrite mode, so concurrent jobs
-    in one session cannot disturb each other's partitions. Columns that the
-    table has gained since ``df`` was planned are NULL.
+    in one session cannot disturb each other's partitions.
     """
     spark = df.sparkSession
     require_table(spark, name)
-    fields = [f for f in spark.table(name).schema if f.name not in (WRITER_COL, BATCH_COL)]
-    columns = [f.name for f in fields]
+    rows = fitted(df, name)
     view = f"_unit_{uuid.uuid4().hex}"
-    (df.select(*[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-     .createOrReplaceTempView(view))
+    rows.createOrReplaceTempView(view)
     try:
         writer_literal = writer.replace("\\", "\\\\").replace("'", "\\'")
-        cols = ", ".join(f"`{c}`" for c in columns)
+        cols = ", ".join(f"`{c}`" for c in rows.columns)
         spark.sql(f"INSERT OVERWRITE TABLE {name} "
                   f"PARTITION (`{WRITER_COL}` = '{writer_literal}', `{BATCH_COL}` = {int(batch)}) "
                   f"SELECT {cols} FROM {view}")

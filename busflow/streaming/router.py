@@ -68,8 +68,7 @@ def write_routes(batch: DataFrame, batch_id: int, routes: RouteSet, sinks: Route
     """Route one batch of messages into every tag's table and the quarantine.
 
     The outcomes are persisted once, then each tag is one filter and one
-    replay-safe partition write; used as the router's ``foreachBatch`` body
-    and directly for batch backfills.
+    replay-safe partition write; used as the router's ``foreachBatch`` body.
     """
     outcomes = route_outcomes(batch, routes, fan_out=fan_out).persist()
     try:
@@ -239,19 +238,3 @@ def extend_router_tables(spark: SparkSession, routes: RouteSet, sinks: RouterSin
         return sinks
     created = create_router_tables(spark, RouteSet(routes.name, tuple(new)), location, database, quarantine=None)
     return RouterSinks(sinks.tables | created.tables, sinks.quarantine)
-
-
-def backfill_routes(messages: DataFrame, routes: RouteSet, sinks: RouterSinks, since,
-                    fan_out: bool = False) -> None:
-    """Route, in batch, the messages published at or after ``since`` into the tables.
-
-    The rows go to the partition keyed by the writer ``backfill`` and the
-    start time, so running the same backfill again replaces its earlier rows
-    instead of adding them twice. ``messages`` holds one row per message
-    (``message_id, data, publish_time``).
-    """
-    spark = messages.sparkSession
-    check_router(spark, routes, sinks)
-    since_key = int(since.timestamp() * 1_000_000)
-    selected = messages.where(F.col("publish_time") >= F.lit(since))
-    write_routes(selected, since_key, routes, sinks, writer="backfill", fan_out=fan_out)

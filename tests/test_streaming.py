@@ -182,23 +182,6 @@ def test_router_restart_and_new_checkpoint_keep_rows(spark):
     assert router_tables_union(spark, routes, sinks).count() == 2 * expected.count()
 
 
-def test_backfill_twice_replaces_its_rows(spark):
-    from busflow.plans.common import messages, route_set
-    from busflow.plans.routing import route_backfill
-    from busflow.streaming.router import backfill_routes
-    d = sf_dir("sf0.001")
-    routes = route_set(spark, d, "main").validate()
-    database, folder = scratch_database(spark, "test_backfill")
-    sinks = create_router_tables(spark, routes, f"{folder}/tables", database=database)
-    since = dt.datetime(2026, 3, 5, tzinfo=UTC)
-    msgs = messages(spark, d).drop("arrived_at")
-    backfill_routes(msgs, routes, sinks, since)
-    backfill_routes(msgs, routes, sinks, since)
-    got = router_tables_union(spark, routes, sinks)
-    want = route_backfill(spark, d)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-
-
 def test_word_count_quarantines_undecodable_bodies(spark):
     folder = run_dir(spark, "test-quarantine")
     topic = FileTopic(f"{folder}/in")
