@@ -24,6 +24,7 @@ from busflow.session import materialize, run_dir
 from busflow.sources.tables import load_table
 from busflow.sources.topics import FileTopic, LandedTopic
 from busflow.streaming.livecount import LiveWordCount
+from busflow.streaming.recovery import TextRecovery
 from busflow.streaming.wordcount import as_count_messages, count_backlog, published_counts
 
 WINDOW_SECONDS = 15
@@ -65,6 +66,15 @@ def word_count_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                       window_start(F.col("publish_time"), WINDOW_SECONDS).alias("window_start"), "data")
 
 
+def recover_partner_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the partners' text topic, then read what was not UTF-8 in its older encoding; the counts this changes."""
+    folder = run_dir(spark, "partner-recovery")
+    job = count_backlog(spark, LandedTopic(data_dir, "partner_messages", text_only=True), f"{folder}/count")
+    recovery = TextRecovery(job, f"{folder}/recovery")
+    recovery.recover(spark)
+    return recovery.changes(spark).drop("run")
+
+
 def format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published ``word: n`` bodies of the windowed word count."""
     counts = window_counts(text_messages(spark, data_dir))

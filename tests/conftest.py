@@ -15,7 +15,8 @@ from pyspark.sql import Row, SparkSession
 
 os.environ.setdefault("TZ", "UTC")
 
-TABLES = ("bus_messages", "text_messages", "route_specs", "outbox_rows", "partner_messages", "sub_acks", "events", "documents")
+TABLES = ("bus_messages", "text_messages", "route_specs", "outbox_rows", "partner_messages", "sub_acks", "events", "documents",
+          "orders", "lineitem")
 
 
 def data_root() -> str:
