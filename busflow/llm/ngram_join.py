@@ -4,13 +4,18 @@ Candidates come from PartEnum signatures. Sets are banded by size, so that two
 similar sets lie in the same or in neighbouring bands. Within a band their
 number of differing shingles is bounded. The shingle domain is divided into
 more parts than that, so at least one part holds the same shingles in both
-sets, and its contents are the signature they share.
+sets, and its contents are the signature they share. In small sets every shingle
+is a part of its own, and the signatures are all subsets that leave out as many
+shingles as a similar set may lack.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import cache
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,11 @@ PERCENT = 80
 #: Sets compared with each other in one task, at most twice as many.
 BLOCK = 2_000
 
+#: Sets up to this size sign their subsets. Their parts would often be empty, which unlike sets share.
+SMALL = 14
+#: Stands for the band in signatures of subsets.
+_SUBSETS = 127
+
 _FACTORS = mix(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64))
 #: First size of each band. The next band begins above size / 0.8, so similar sets are at most one band apart.
 _BANDS = [1]
@@ -54,8 +64,25 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+@cache
+def _left_out(size: int, count: int) -> np.ndarray:
+    """Every choice of ``count`` positions of ``size``, one per row."""
+    return np.array(list(combinations(range(size), count)), np.int64).reshape(comb(size, count), count)
+
+
+def subset_signatures(shingles: np.ndarray) -> np.ndarray:
+    """Signatures of all subsets that a similar set can have in common with this one.
+
+    A similar set holds at least 80% of these shingles, so both sign what they share.
+    """
+    hashes = mix(shingles)
+    missing = np.concatenate([hashes[_left_out(len(shingles), k)].sum(axis=1, dtype=np.uint64)
+                              for k in range(len(shingles) * (100 - PERCENT) // 100 + 1)])
+    return (mix(hashes.sum() - missing) | np.uint64(_SUBSETS)).view(np.int64)
+
+
 def signatures(shingles: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
-    """``(band, signatures, needed)`` for the set's own band and for the next one.
+    """``(band, signatures, needed)`` for the set's subsets if it is small, for its own band and for the next one.
 
     A pair of sizes a and b differs in at most (a + b) / 9 shingles. If more
     parts than that hold two or more of this set's shingles, one of them is
@@ -65,8 +92,10 @@ def signatures(shingles: np.ndarray) -> list[tuple[int, np.ndarray, int]]:
     the pair. ``needed`` is how many signatures the set shares at least with any similar one.
     """
     n = len(shingles)
+    found = [(_SUBSETS, subset_signatures(shingles), 1)] if n <= SMALL else []
+    if n * 100 < (SMALL + 1) * PERCENT:  # all similar sets are small as well
+        return found
     own = bisect_right(_BANDS, n) - 1
-    found = []
     for band in (own, own + 1):
         largest = _BANDS[band + 1] - 1
         differing = (100 - PERCENT) * (n + min(largest, n * 100 // PERCENT)) // (100 + PERCENT)
