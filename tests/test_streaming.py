@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 import pytest
@@ -10,10 +11,10 @@ from pyspark.sql import types as T
 
 from busflow.operators.routing import routes_from_specs
 from busflow.plans.routing import event_router
-from busflow.plans.words import windowed_word_count
+from busflow.plans.words import windowed_word_count, word_frequencies
 from busflow.session import run_dir, scratch_database
 from busflow.sources.sinks import create_table, read_rows
-from busflow.sources.tables import MESSAGE_SCHEMA, load_table
+from busflow.sources.tables import MESSAGE_SCHEMA, TEXT_DELIVERY_SCHEMA, load_table
 from busflow.sources.topics import FileTopic, LandedTopic, Subscription
 from busflow.streaming.drain import start_drain
 from busflow.streaming.router import (
@@ -226,3 +227,40 @@ def test_a_very_old_message_lands_once(spark):
         _message(spark, topic, message_id, dt.datetime(2024, month, 1, tzinfo=UTC), "x")
         start_drain(sub, f"{database}.landed").awaitTermination()
     assert sorted(r.message_id for r in spark.table(f"{database}.landed").collect()) == ["1", "2"]
+
+
+def test_open_windows_are_tables_and_survive_a_crash(spark, monkeypatch):
+    folder = run_dir(spark, "test-window-state")
+    topic = FileTopic(f"{folder}/in")
+    job = WordCountJob(FileTopic(f"{folder}/out"), f"{folder}/ckpt", FileTopic(f"{folder}/control"))
+    ensure_control(spark, job)
+
+    def run():
+        query, = start_word_count(spark, job, topic)
+        query.awaitTermination()
+        return query
+
+    # Made-up messages: the second comes twice, and the batch with the third fails before it is committed.
+    for message_id, second, text in (("1", 1, "a b"), ("2", 2, "a"), ("2", 2, "a")):
+        _message(spark, topic, message_id, dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=UTC), text)
+        assert run().lastProgress["stateOperators"] == []  # no backlog has to fit into a state store
+    _message(spark, topic, "3", dt.datetime(2024, 1, 1, 0, 1, tzinfo=UTC), "c")
+    with monkeypatch.context() as broken:
+        broken.setattr("busflow.streaming.wordcount.write_text", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="division"):
+            run()
+    run()
+    assert {(r.word, r.n) for r in published_counts(spark, job.output).collect()} == {("a", 2), ("b", 1)}
+    assert published_counts(spark, job.output).count() == 2
+
+
+def test_word_frequencies_shuffle_words_not_their_messages(spark, capsys):
+    folder = run_dir(spark, "test-frequencies")
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up messages; the last one is no UTF-8.
+    rows = [("1", b"a b a", None, at, at, 1), ("2", b"a", None, at, at, 1), ("3", b"a \xff", None, at, at, 1)]
+    spark.createDataFrame(rows, TEXT_DELIVERY_SCHEMA).write.parquet(f"{folder}/text_messages.parquet")
+    found = word_frequencies(spark, folder)
+    assert sorted(map(tuple, found.collect())) == [("a", 3, 2), ("b", 1, 1)]
+    found.explain("formatted")
+    assert not re.search(r"Keys \[2\]: \[(word|message_id)", capsys.readouterr().out)
