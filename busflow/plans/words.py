@@ -89,11 +89,16 @@ def extract_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences and containing messages of each word over the whole topic."""
-    occ = word_occurrences(text_messages(spark, data_dir), keep=("message_id",))
-    per_msg = occ.groupBy("word", "message_id").agg(F.count(F.lit(1)).alias("c"))
-    return per_msg.groupBy("word").agg(F.sum("c").cast("long").alias("n"),
-                                       F.count(F.lit(1)).alias("messages"))
+    """Occurrences and containing messages of each word over the whole topic.
+
+    A message is one row, so its distinct words are found in that row; only one
+    sum for each word and task is shuffled, not every pair of word and message.
+    """
+    words = text_messages(spark, data_dir).where(F.col("text").isNotNull()).select(words_of(F.col("text")).alias("all"))
+    both = F.array(F.struct(F.col("all").alias("words"), F.lit(1).alias("n"), F.lit(0).alias("messages")),
+                   F.struct(F.array_distinct("all").alias("words"), F.lit(0).alias("n"), F.lit(1).alias("messages")))
+    return (words.select(F.inline(both)).select(F.explode("words").alias("word"), "n", "messages")
+            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("messages").alias("messages")))
 
 
 def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
