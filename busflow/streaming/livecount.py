@@ -7,7 +7,7 @@ number,
 * the counts of the windows that it closed, as messages of the output topic;
 * those windows with the arrival that closed them;
 * the late messages with the watermark they met;
-* the words of the windows still open, which is all that the next batch needs;
+* the words of all windows open until then; the next batch goes on with those still open;
 * its figures, last, as the commit.
 
 A batch that is repeated after a crash starts from what the one before it left,
@@ -26,6 +26,7 @@ from busflow.functions.text import decode_utf8, word_count_of, words_of
 from busflow.functions.timefmt import window_end, window_start
 from busflow.operators.deliveries import first_deliveries
 from busflow.operators.lateness import window_closes, with_watermark
+from busflow.session import materialize, run_together
 from busflow.sources.files import read_text, write_text
 from busflow.sources.topics import FileTopic
 from busflow.streaming.landed import LandedIds
@@ -61,47 +62,52 @@ class LiveWordCount:
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
 
+    def _sums(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.schema(COUNTS).parquet(f"{self.folder}/sums/batch={batch_id}")
+
     def _count(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = json.loads(read_text(spark, self._figures(batch_id - 1)) or "{}").get("newest_us")
         fresh = self.seen.unseen(first_deliveries(batch, ("data", "publish_time")), batch_id)
         text = decode_utf8(F.col("data"))
-        messages = fresh.select("message_id", text.alias("text"), "publish_time", "arrived_at", word_count_of(text).alias("words"),
-                                window_start(F.col("publish_time")).alias("window_start")).persist()
+        # Small batches become small files; a cached plan would keep one task for every shuffle partition.
+        messages = materialize(fresh.select("message_id", text.alias("text"), "publish_time", "arrived_at", word_count_of(text).alias("words"),
+                                window_start(F.col("publish_time")).alias("window_start")), "messages")
         earlier = F.timestamp_micros(F.lit(before).cast("long"))
-        judged = (with_watermark(messages).drop("late") if self.within_batches
+        judged = (materialize(with_watermark(messages).drop("late"), "judged") if self.within_batches
                   else messages.withColumn("watermark", F.lit(None).cast("timestamp")))
         judged = (judged.withColumn("watermark", F.greatest("watermark", earlier))
-                  .withColumn("late", F.coalesce(window_end() <= F.col("watermark"), F.lit(False)))).persist()
-        try:
-            figures = judged.agg(
-                F.unix_micros(F.greatest(F.max("publish_time"), earlier)).alias("newest_us"),
-                F.unix_micros(F.min("arrived_at")).alias("first_receipt_us"), F.count("*").alias("messages"),
-                F.count_if("late").alias("late_messages"),
-                F.coalesce(F.sum(F.when(F.col("late"), F.col("words"))), F.lit(0)).cast("long").alias("late_words")).first().asDict()
-            kept = spark.createDataFrame([], COUNTS) if before is None else spark.read.schema(COUNTS).parquet(
-                f"{self.folder}/open/batch={batch_id - 1}")
-            new = (judged.where(~F.col("late")).select("window_start", F.explode(words_of(F.col("text"))).alias("word"))
-                   .groupBy("window_start", "word").agg(F.count("*").alias("n")))
-            counts = kept.union(new).groupBy("window_start", "word").agg(F.sum("n").alias("n")).persist()
-            over = F.coalesce(window_end() <= F.timestamp_micros(F.lit(figures["newest_us"]).cast("long")), F.lit(False))
-            windows = counts.groupBy("window_start").agg(F.sum("n").alias("words")).withColumn("over", over)
-            arrivals = messages.select("window_start", "arrived_at").union(
-                windows.select("window_start", F.lit(None).cast("timestamp")))
-            self._write(windows.where("over").join(window_closes(arrivals), "window_start")
-                        .select("window_start", "closed_at", "words"), "closed", batch_id)
-            self._write(as_count_messages(counts.where(over)), "counts", batch_id)
-            self._write(counts.where(~over), "open", batch_id)
-            self._write(judged.where("late").select(*[f.split(" ")[0] for f in LATE.split(", ")]), "late", batch_id)
-            figures |= windows.agg(F.count_if("over").alias("emitted_windows"), F.count_if(~F.col("over")).alias("open_windows"),
-                                   F.coalesce(F.sum(F.when(F.col("over"), F.col("words"))), F.lit(0)).cast("long")
-                                   .alias("emitted_words")).first().asDict()
-            self.seen.record(messages, batch_id)
-            write_text(spark, self._figures(batch_id), json.dumps({"batch": batch_id, **figures}))
-            counts.unpersist()
-        finally:
-            judged.unpersist()
-            messages.unpersist()
+                  .withColumn("late", F.coalesce(window_end() <= F.col("watermark"), F.lit(False))))
+        figures = judged.agg(
+            F.unix_micros(F.greatest(F.max("publish_time"), earlier)).alias("newest_us"),
+            F.unix_micros(F.min("arrived_at")).alias("first_receipt_us"), F.count("*").alias("messages"),
+            F.count_if("late").alias("late_messages"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("words"))), F.lit(0)).cast("long").alias("late_words")).first().asDict()
+        new = (judged.where(~F.col("late")).select("window_start", F.explode(words_of(F.col("text"))).alias("word"))
+               .groupBy("window_start", "word").agg(F.count("*").alias("n")))
+        if before is not None:
+            kept = self._sums(spark, batch_id - 1).where(window_end() > earlier)
+            new = kept.union(new).groupBy("window_start", "word").agg(F.sum("n").alias("n"))
+        self._write(new, "sums", batch_id)
+        # Read back, so that what follows can run at the same time over the same finished rows.
+        counts = self._sums(spark, batch_id)
+        over = F.coalesce(window_end() <= F.timestamp_micros(F.lit(figures["newest_us"]).cast("long")), F.lit(False))
+        windows = counts.groupBy("window_start").agg(F.sum("n").alias("words")).withColumn("over", over)
+        arrivals = messages.select("window_start", "arrived_at").union(
+            windows.select("window_start", F.lit(None).cast("timestamp")))
+        late = judged.where("late").select(*[f.split(" ")[0] for f in LATE.split(", ")])
+        totals = windows.agg(F.count_if("over").alias("emitted_windows"), F.count_if(~F.col("over")).alias("open_windows"),
+                             F.coalesce(F.sum(F.when(F.col("over"), F.col("words"))), F.lit(0)).cast("long").alias("emitted_words"))
+        closed = (windows.where("over").join(window_closes(arrivals), "window_start")
+                  .select("window_start", "closed_at", "words"))
+        found, *_ = run_together(
+            spark,
+            lambda: totals.first().asDict(),
+            lambda: self._write(as_count_messages(counts.where(over)), "counts", batch_id),
+            lambda: self._write(closed, "closed", batch_id),
+            lambda: self._write(late, "late", batch_id),
+            lambda: self.seen.record(messages, batch_id))
+        write_text(spark, self._figures(batch_id), json.dumps({"batch": batch_id, **figures, **found}))
 
     def _figures(self, batch_id: int) -> str:
         return f"{self.folder}/figures/{batch_id:012d}.json"

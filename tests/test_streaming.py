@@ -17,6 +17,7 @@ from busflow.sources.sinks import create_table, read_rows
 from busflow.sources.tables import MESSAGE_SCHEMA, TEXT_DELIVERY_SCHEMA, load_table
 from busflow.sources.topics import FileTopic, LandedTopic, Subscription
 from busflow.streaming.drain import start_drain
+from busflow.streaming.livecount import LiveWordCount
 from busflow.streaming.router import (
     RouterSinks,
     create_router_tables,
@@ -264,3 +265,16 @@ def test_word_frequencies_shuffle_words_not_their_messages(spark, capsys):
     assert sorted(map(tuple, found.collect())) == [("a", 3, 2), ("b", 1, 1)]
     found.explain("formatted")
     assert not re.search(r"Keys \[2\]: \[(word|message_id)", capsys.readouterr().out)
+
+
+def test_live_batches_share_one_table_of_sums(spark):
+    job, topic = LiveWordCount(run_dir(spark, "test-live-sums"), within_batches=False), FileTopic(run_dir(spark, "test-live-in"), TEXT_DELIVERY_SCHEMA)
+    # Made-up deliveries: the second batch adds to an open window, the third closes it.
+    for second, text in ((1, b"a b"), (2, b"a"), (40, b"c")):
+        at = dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=UTC)
+        topic.publish(spark.createDataFrame([(str(second), text, None, at, at, 1)], TEXT_DELIVERY_SCHEMA))
+        job.start(topic.read_stream(spark)).awaitTermination()
+    assert {(r.word, r.n) for r in published_counts(spark, job.output).collect()} == {("a", 2), ("b", 1)}
+    assert [r.open_windows for r in job.progress(spark).orderBy("batch").collect()] == [1, 1, 1]
+    # One table of sums for each batch serves its messages, its figures and the next batch.
+    assert spark.read.parquet(f"{job.folder}/sums").groupBy("batch").count().count() == 3
