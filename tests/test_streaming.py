@@ -13,6 +13,7 @@ from busflow.operators.routing import routes_from_specs
 from busflow.plans.routing import event_router
 from busflow.plans.words import windowed_word_count, word_frequencies
 from busflow.session import run_dir, scratch_database
+from busflow.sources.files import list_names
 from busflow.sources.sinks import create_table, read_rows
 from busflow.sources.tables import MESSAGE_SCHEMA, TEXT_DELIVERY_SCHEMA, load_table
 from busflow.sources.topics import FileTopic, LandedTopic, Subscription
@@ -26,6 +27,7 @@ from busflow.streaming.router import (
 )
 from busflow.streaming.wordcount import (
     WordCountJob,
+    count_backlog,
     ensure_control,
     published_counts,
     start_word_count,
@@ -255,6 +257,28 @@ def test_open_windows_are_tables_and_survive_a_crash(spark, monkeypatch):
     assert published_counts(spark, job.output).count() == 2
 
 
+def test_counts_are_shared_out_among_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("busflow.streaming.wordcount.TASK_BYTES", "64k", raising=False)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Few rows are merged by the same rule as many.
+    merging = {"parallelismFirst": "false", "minPartitionSize": "1k"}
+    for name, value in merging.items():
+        spark.conf.set(f"spark.sql.adaptive.coalescePartitions.{name}", value)
+    # Made-up messages: 100,000 different words, whose counts would fit into one or two tasks of the usual size.
+    folder = run_dir(spark, "test-shared-counts")
+    topic = FileTopic(f"{folder}/in")
+    topic.publish(_msgs(spark, [(dt.datetime(2024, 1, 1, 0, i % 60, tzinfo=UTC), " ".join(f"w{i}_{k}" for k in range(500)))
+                                for i in range(200)]))
+    try:
+        job = count_backlog(spark, topic, folder)
+    finally:
+        for name in merging:
+            spark.conf.unset(f"spark.sql.adaptive.coalescePartitions.{name}")
+    assert published_counts(spark, job.output).count() == 100_000
+    assert sum(n.startswith("part-") for n in list_names(spark, f"{job.output.path}/batch=0")) >= 8
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_word_frequencies_shuffle_words_not_their_messages(spark, capsys):
     folder = run_dir(spark, "test-frequencies")
     at = dt.datetime(2024, 1, 1, tzinfo=UTC)
