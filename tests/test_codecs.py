@@ -288,3 +288,25 @@ def test_native_payload_fields_equal_python(spark):
         assert sorted((f.field, f.kind, f.value) for f in row.f) == sorted(fields), bodies[row.i]
         checked += 1
     assert checked > 1000
+
+
+def test_plain_literals_are_read_without_the_python_parser(monkeypatch):
+    import random
+
+    from busflow.functions import literals
+    rnd = random.Random(3)
+    # Made-up payloads: pieces of literals, JSON and neither, put together at random.
+    pieces = ["'a'", "'it: None'", "''", "None", "True", "null", "true", "NaN", "-0", "007", "1.5", "1e400", "-Infinity", "'null'", '"x"', "'\\n'",
+              "[", "]", "{", "}", "{'a': ", "{'b': [", ", ", ",", ": ", " ", "\t", "b'x'", "(1,)", "# c", "'é'", "{}", "[]", "1_0", "xNone"]
+    texts = ["".join(rnd.choices(pieces, k=rnd.randint(1, 7))) for _ in range(60000)]
+    texts += [f"{{'a': {rnd.choice(pieces)}, 'b': [{rnd.choice(pieces)}, {{'c': {rnd.choice(pieces)}}}]}}" for _ in range(20000)]
+    texts += ["[" * n + "]" * n for n in (149, 190, 250)]
+    plain = [literals.parse_literal(t) for t in texts]
+    items = "{'key': '1', 'items': [" + ", ".join(["{'line': '1', 'price': None}"] * 40) + "]}"
+    with monkeypatch.context() as patch:
+        patch.setattr(literals, "_parse_plain", lambda text: literals._NOT_LITERAL)
+        for text, value in zip(texts, plain):
+            assert repr(literals.parse_literal(text)) == repr(value), text
+        want = literals.parse_literal(items)
+    monkeypatch.setattr(literals.ast, "parse", None)
+    assert literals.parse_literal(items) == want
