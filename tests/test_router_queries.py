@@ -280,3 +280,14 @@ def test_each_route_rewrites_its_own_payload(spark):
     assert [(r.message_id, r.error, r.tag) for r in quarantined(outcomes).collect()] == [("4", "unknown_field", "a")]
     first = {(r.tag, r.message_id) for r in delivered_rows(route_outcomes(messages, routes)).collect()}
     assert first == {("a", "1"), ("a", "2"), ("c", "3")}
+
+
+def test_conversion_has_no_checks_per_route(spark):
+    messages = spark.createDataFrame([], "message_id string, data binary, publish_time timestamp")
+
+    def branches(n: int) -> int:
+        routes = routes_from_specs([{"event_name": f"e{i}", "tag": f"t{i}", "table": f"t{i}", "fields": [("qty", "bigint", True)]}
+                                    for i in range(n)])
+        return route_outcomes(messages, routes)._jdf.queryExecution().analyzed().toString().count("CASE WHEN")
+
+    assert branches(12) == branches(1)
